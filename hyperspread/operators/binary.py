@@ -163,3 +163,28 @@ def spread_until_converged(
             break
     state.release()
     return values.select(NODE, VALUE, F.lit(run).cast("int").alias("layers"))
+
+
+def explain_nodes(prepared: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per chosen node and hyperedge: ``multiplicity, edge_members, edgeProperty, contribution``.
+
+    contribution = multiplicity * edgeProperty / (the node's rows whose hyperedge
+    score is non-null), so a node's contributions sum to its stage-two score.
+    The per-node total is an aggregate joined back, not a window, so a node with
+    very many hyperedges is not held by one task.
+    """
+    scores = edge_scores(prepared)
+    chosen = prepared.select(NODE, EDGE).join(nodes.select(NODE).distinct(), NODE, "left_semi")
+    pairs = chosen.groupBy(NODE, EDGE).agg(F.count(F.lit(1)).alias("multiplicity"))
+    scored = pairs.join(scores.select(EDGE, EDGE_PROP, F.col("n_rows").alias("edge_members")), EDGE)
+    totals = scored.groupBy(NODE).agg(
+        F.sum(F.when(F.col(EDGE_PROP).isNotNull(), F.col("multiplicity"))).alias("_k")
+    )
+    return scored.join(totals, NODE).select(
+        NODE,
+        EDGE,
+        "multiplicity",
+        "edge_members",
+        EDGE_PROP,
+        (F.col("multiplicity") * F.col(EDGE_PROP) / F.col("_k")).alias("contribution"),
+    )

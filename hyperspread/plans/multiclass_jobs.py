@@ -100,7 +100,7 @@ CLASS_EDGE_SCORES_LABELLED_ONLY_SQL = (
     + SPLIT_CTES
     + """,
 known AS (SELECT m.edgeId, count(*) AS d FROM memberships m JOIN node_labels l ON m.nodeId = l.nodeId
-          WHERE NOT isnan(l.label) GROUP BY m.edgeId),
+          WHERE NOT isnan(CAST(CAST(l.label AS VARCHAR) AS DOUBLE)) GROUP BY m.edgeId),
 edge_cls AS (SELECT m.edgeId, s.target, count(*) AS c FROM memberships m JOIN seeds s ON m.nodeId = s.nodeId
              GROUP BY m.edgeId, s.target)
 SELECT c.edgeId, c.target, c.c / k.d AS edge_score FROM edge_cls c JOIN known k ON c.edgeId = k.edgeId"""
@@ -221,7 +221,7 @@ CONFUSION_MATRIX_SQL = (
     + """
 SELECT TRY_CAST(l.label AS INTEGER) AS label, w.target AS predicted, count(*) AS n
 FROM labelled l LEFT JOIN winners w ON l.nodeId = w.nodeId
-WHERE l.split = 'test' AND NOT isnan(l.label)
+WHERE l.split = 'test' AND NOT isnan(CAST(CAST(l.label AS VARCHAR) AS DOUBLE))
 GROUP BY ALL"""
 )
 

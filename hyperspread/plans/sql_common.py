@@ -18,7 +18,7 @@ labelled AS (
 seeds AS (
     SELECT DISTINCT l.nodeId, TRY_CAST(l.label AS INTEGER) AS target
     FROM split_table s JOIN node_labels l ON s.nodeId = l.nodeId
-    WHERE s.split = 'train' AND NOT isnan(l.label)
+    WHERE s.split = 'train' AND NOT isnan(CAST(CAST(l.label AS VARCHAR) AS DOUBLE))
 )"""
 
 
