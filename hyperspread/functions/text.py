@@ -15,8 +15,13 @@ def words(text: Column | str) -> Column:
     return F.filter(F.split(F.lower(col), NON_LETTERS), lambda w: w != F.lit(""))
 
 
+def strip_space(text: Column | str) -> Column:
+    """``text`` without leading and trailing white space (blanks, tabs, line breaks)."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
 def clean_name(name: Column | str) -> Column:
     """Class names compared without surrounding white space and case; empty becomes null."""
-    col = F.col(name) if isinstance(name, str) else name
-    cleaned = F.lower(F.trim(col))
+    cleaned = F.lower(strip_space(name))
     return F.when(cleaned != F.lit(""), cleaned)

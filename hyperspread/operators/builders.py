@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyperspread.functions.ranking import global_rank
-from hyperspread.functions.text import clean_name, words
+from hyperspread.functions.text import clean_name, strip_space, words
 from hyperspread.schema import EDGE, NODE, require_columns
 
 
@@ -83,7 +83,7 @@ def multi_hot_labels(items: DataFrame, key: str = "movieId", labels_col: str = "
     """``<key>, genre, genre_index``: bar-delimited labels split, trimmed, lower-cased, indexed 0.. by name."""
     require_columns(items, key, labels_col, what="items")
     parts = items.select(key, F.explode(F.split(F.col(labels_col), r"\|")).alias("_g"))
-    pairs = parts.select(key, F.lower(F.trim("_g")).alias("genre")).filter(F.col("genre") != F.lit("")).distinct()
+    pairs = parts.select(key, F.lower(strip_space("_g")).alias("genre")).filter(F.col("genre") != F.lit("")).distinct()
     names = pairs.select("genre").distinct()
     index = global_rank(names, [F.asc("genre")], name="genre_index", base=0)
     return pairs.join(index.select("genre", F.col("genre_index").cast("int").alias("genre_index")), "genre").select(
