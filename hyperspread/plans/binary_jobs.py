@@ -348,3 +348,25 @@ def validate_binary(spark: SparkSession, tables: str) -> DataFrame:
     path = scratch_path(spark, "quarantine")
     _, bad = binary_problems(signals, quarantine=path)
     return bad
+
+
+SCORE_ARRIVALS_STREAM_SQL = PREDICT_NEW_NODES_SQL
+
+
+def score_arrivals_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Fit and save the one-layer model, then score the arrivals table read as a stream.
+
+    The stream runs until every available file is processed; its output table is
+    returned. Rerunning with the same checkpoint would add nothing.
+    """
+    from hyperspread.sources.tables import table_path
+    from hyperspread.streaming.arrivals import scored_arrivals, start_arrival_scoring
+
+    base = scratch_path(spark, "arrival-scores")
+    model_path = f"{base}/model"
+    one_layer_model(spark, tables).write().overwrite().save(model_path)
+    # A glob keeps the file source working whether the table is one file or a folder of files.
+    source = table_path(tables, "arrivals")[:-1] + "[t]"
+    query = start_arrival_scoring(spark, source, model_path, f"{base}/out", f"{base}/checkpoint")
+    query.awaitTermination()
+    return scored_arrivals(spark, f"{base}/out")

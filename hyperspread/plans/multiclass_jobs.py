@@ -284,3 +284,6 @@ def classify_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     inc = _memberships(spark, tables)
     arrivals = read_table(spark, tables, "arrivals")
     return mc.classify_new_nodes(arrivals, inc, mc.class_edge_scores(inc, inputs.seeds))
+
+# Picking the best class batch by batch and then across batches gives the same winners.
+BATCHED_ARGMAX_SQL = PREDICTED_CLASS_SQL
