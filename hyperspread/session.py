@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "hyperspread") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "hyperspread", driver_memory: str | None = None
+) -> SparkSession:
     """Create (or get) a session with the settings the jobs rely on.
 
     Adaptive execution re-plans joins at run time (broadcast when a side turns
     out small, split skewed partitions), which the jobs lean on instead of hints.
+    ``driver_memory`` only takes effect when this call starts the JVM (local mode).
     """
     builder = (
         SparkSession.builder.master(master)
@@ -27,6 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
