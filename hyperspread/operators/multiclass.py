@@ -17,6 +17,7 @@ from hyperspread.functions.ranking import rounded
 from hyperspread.operators.degrees import edge_rows, node_rows
 from hyperspread.operators.skew import HotKeys, find_hot_keys, join_splitting_hot
 from hyperspread.schema import EDGE, NODE, TARGET, require_columns
+from hyperspread.session import cut_lineage
 
 EDGE_SCORE = "edge_score"
 NODE_SCORE = "node_score"
@@ -30,10 +31,23 @@ def seed_labels(split_table: DataFrame, labels: DataFrame, split: str = "train")
 
 
 def hot_edges_of(incidence: DataFrame) -> HotKeys:
-    """Hyperedges of ``incidence`` too large for one task."""
+    """Hyperedges of ``incidence`` with more rows than one task should hold."""
     return find_hot_keys(edge_rows(incidence), EDGE, "edge_degree")
 
 
+def fan_out_hot_keys(incidence: DataFrame, class_scores: DataFrame, key: str) -> HotKeys:
+    """Keys whose fan-out (membership rows x classes scored for the key) exceeds one task's share.
+
+    A hyperedge of 80,000 rows scored for 40 classes sends 3.2 million rows out of
+    the join, however few rows it holds; it is the fan-out, not the row count,
+    that must be split.
+    """
+    classes = class_scores.groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
+    rows = incidence.groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
+    weight = rows.join(classes, key).select(key, (F.col("_r") * F.col("_k")).alias("_w"))
+    return find_hot_keys(weight, key, "_w")
+
+
 def class_edge_scores(
     incidence: DataFrame, seeds: DataFrame, labels: DataFrame | None = None, labelled_only: bool = False
 ) -> DataFrame:
@@ -68,13 +82,17 @@ def class_node_scores(
 ) -> DataFrame:
     """``nodeId, target, node_score``: mean of r(e, c) over the node's rows (absent = 0).
 
-    The join fans each row out to the classes of its hyperedge; hot hyperedges
-    are split across tasks, and the per-(node, class) sums combine map-side.
+    The join fans each row out to the classes of its hyperedge; hyperedges whose
+    fan-out is too large for one task (``hot``, found from the data when not
+    given) are split across tasks, and the per-(node, class) sums combine map-side.
     """
     require_columns(edge_class_scores, EDGE, TARGET, score_col, what="class edge scores")
-    fan = join_splitting_hot(
-        incidence.select(NODE, EDGE), edge_class_scores.select(EDGE, TARGET, score_col), EDGE, hot, spread_by=NODE
-    )
+    scores = edge_class_scores.select(EDGE, TARGET, score_col)
+    if hot is None:
+        # Stored once, so finding the hot keys and the join read the same rows.
+        scores = cut_lineage(scores, "class-edge-scores")
+        hot = fan_out_hot_keys(incidence, scores, EDGE)
+    fan = join_splitting_hot(incidence.select(NODE, EDGE), scores, EDGE, hot, spread_by=NODE, hash_small=True)
     sums = fan.groupBy(NODE, TARGET).agg(F.sum(score_col).alias("_s"))
     return sums.join(node_rows(incidence), NODE).select(
         NODE, TARGET, (F.col("_s") / F.col("node_degree")).alias(NODE_SCORE)
@@ -82,8 +100,15 @@ def class_node_scores(
 
 
 def spread_class_scores(incidence: DataFrame, node_class_scores: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """One more multi-class layer: node scores -> hyperedge means -> node means (absent = 0)."""
-    rows = incidence.select(NODE, EDGE).join(node_class_scores.select(NODE, TARGET, NODE_SCORE), NODE)
+    """One more multi-class layer: node scores -> hyperedge means -> node means (absent = 0).
+
+    Both joins fan rows out to classes, so both split their hot keys: nodes
+    scored for many classes on the way in, hyperedges on the way out (found
+    from the data unless ``hot`` names them).
+    """
+    scores = cut_lineage(node_class_scores.select(NODE, TARGET, NODE_SCORE), "class-node-scores")
+    hot_nodes = fan_out_hot_keys(incidence, scores, NODE)
+    rows = join_splitting_hot(incidence.select(NODE, EDGE), scores, NODE, hot_nodes, spread_by=EDGE, hash_small=True)
     sums = rows.groupBy(EDGE, TARGET).agg(F.sum(NODE_SCORE).alias("_s"))
     r2 = sums.join(edge_rows(incidence), EDGE).select(EDGE, TARGET, (F.col("_s") / F.col("edge_degree")).alias(EDGE_SCORE))
     return class_node_scores(incidence, r2, hot)

@@ -55,7 +55,9 @@ def find_hot_keys(degrees: DataFrame, key: str, count_col: str, min_rows: int =
     return HotKeys(key, {r[key]: r["n"] for r in rows})
 
 
-def split_hot_join(big: DataFrame, small: DataFrame, hot: HotKeys, spread_by: str, how: str = "inner") -> DataFrame:
+def split_hot_join(
+    big: DataFrame, small: DataFrame, hot: HotKeys, spread_by: str, how: str = "inner", hash_small: bool = False
+) -> DataFrame:
     """``big.join(small, hot.key, how)`` with the hot keys of ``big`` split into buckets.
 
     ``spread_by`` is a column of ``big`` whose hash picks the bucket, so the split
@@ -64,11 +66,28 @@ def split_hot_join(big: DataFrame, small: DataFrame, hot: HotKeys, spread_by: st
     n = hot.bucket_count()
     big_b = big.withColumn(SALT, F.pmod(F.xxhash64(F.col(spread_by)), n).cast("int"))
     small_b = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), n - F.lit(1))))
+    if hash_small:
+        small_b = small_b.hint("shuffle_hash")
     return big_b.join(small_b, [hot.key, SALT], how).drop(SALT)
 
 
-def join_splitting_hot(big: DataFrame, small: DataFrame, key: str, hot: HotKeys | None, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join on ``key``; hot keys (if any were found) are split as in :func:`split_hot_join`."""
+def join_splitting_hot(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    hot: HotKeys | None,
+    spread_by: str,
+    how: str = "inner",
+    hash_small: bool = False,
+) -> DataFrame:
+    """Join on ``key``; hot keys (if any were found) are split as in :func:`split_hot_join`.
+
+    With ``hash_small`` the join is a shuffle hash join that builds on ``small``:
+    used for fan-out joins, where every row of ``big`` meets several rows of
+    ``small``. Both sides are partitioned by key, the rows of ``big`` stream
+    through, and the fan-out is spread over as many tasks as ``big`` fills,
+    whatever the size estimates of the two inputs say.
+    """
     if hot is None or not hot.buckets:
-        return big.join(small, key, how)
-    return split_hot_join(big, small, hot, spread_by, how)
+        return big.join(small.hint("shuffle_hash") if hash_small else small, key, how)
+    return split_hot_join(big, small, hot, spread_by, how, hash_small)

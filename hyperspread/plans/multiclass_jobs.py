@@ -25,9 +25,8 @@ class LabelInputs:
 
 def classify_one_layer(incidence: DataFrame, inputs: LabelInputs) -> DataFrame:
     """``split, accuracy, n`` of the one-layer multi-class job on ``incidence``."""
-    hot = mc.hot_edges_of(incidence)
     edge_scores = mc.class_edge_scores(incidence, inputs.seeds)
-    winners = mc.predicted_class(mc.class_node_scores(incidence, edge_scores, hot))
+    winners = mc.predicted_class(mc.class_node_scores(incidence, edge_scores))
     return mc.split_accuracy(inputs.labelled, winners)
 
 
@@ -38,7 +37,7 @@ def _memberships(spark: SparkSession, tables: str) -> DataFrame:
 def _node_class_scores(spark: SparkSession, tables: str) -> DataFrame:
     inc = _memberships(spark, tables)
     inputs = LabelInputs(spark, tables)
-    return mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds), mc.hot_edges_of(inc))
+    return mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds))
 
 
 CLASSIFY_PAPERS_MULTICLASS_SQL = (
@@ -156,7 +155,7 @@ def split_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     """Share of correctly classified labelled-split rows in each split."""
     inputs = LabelInputs(spark, tables)
     inc = _memberships(spark, tables)
-    winners = mc.predicted_class(mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds), mc.hot_edges_of(inc)))
+    winners = mc.predicted_class(mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds)))
     return mc.split_accuracy(inputs.labelled, winners).select("split", "accuracy")
 
 
@@ -175,7 +174,7 @@ def split_accuracy_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Accuracy per split with the number of distinct nodes evaluated."""
     inputs = LabelInputs(spark, tables)
     inc = _memberships(spark, tables)
-    winners = mc.predicted_class(mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds), mc.hot_edges_of(inc)))
+    winners = mc.predicted_class(mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds)))
     acc = mc.split_accuracy(inputs.labelled, winners, distinct_nodes=True)
     return acc.select("split", "accuracy", F.col("n").alias("n_nodes"))
 
@@ -210,9 +209,8 @@ def multiclass_layers_2(spark: SparkSession, tables: str) -> DataFrame:
     """Two-layer multi-class spreading; accuracy per split of the second layer's winners."""
     inputs = LabelInputs(spark, tables)
     inc = _memberships(spark, tables)
-    hot = mc.hot_edges_of(inc)
-    s1 = mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds), hot)
-    winners = mc.predicted_class(mc.spread_class_scores(inc, s1, hot))
+    s1 = mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds))
+    winners = mc.predicted_class(mc.spread_class_scores(inc, s1))
     return mc.split_accuracy(inputs.labelled, winners).select("split", "accuracy")
 
 
@@ -230,7 +228,7 @@ def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Counts of true against predicted class on the test split."""
     inputs = LabelInputs(spark, tables)
     inc = _memberships(spark, tables)
-    winners = mc.predicted_class(mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds), mc.hot_edges_of(inc)))
+    winners = mc.predicted_class(mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds)))
     return mc.confusion_matrix(inputs.labelled, winners)
 
 
@@ -250,7 +248,7 @@ def top_nodes_per_class(spark: SparkSession, tables: str) -> DataFrame:
     """The hundred best-scored non-seed nodes of each class, as candidate lists."""
     inputs = LabelInputs(spark, tables)
     inc = _memberships(spark, tables)
-    scores = mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds), mc.hot_edges_of(inc))
+    scores = mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds))
     return mc.top_nodes_per_class(scores, inputs.seeds, k=100)
 
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from hyperspread.functions.text import clean_name
 from hyperspread.operators import builders as bd
 from hyperspread.operators import multiclass as mc
-from hyperspread.operators.degrees import edge_rows
-from hyperspread.operators.skew import find_hot_keys
 from hyperspread.plans.sql_common import one_layer_ctes
 from hyperspread.schema import EDGE, NODE, TARGET
 from hyperspread.sources import read_table
@@ -121,8 +119,7 @@ def sentiment_spread_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     )
     incidence = text_hypergraph(texts, training_vocabulary(texts, 1000))
     seeds = classes.filter(F.col("train_set")).select(NODE, F.col("label_index").alias(TARGET))
-    hot = find_hot_keys(edge_rows(incidence), EDGE, "edge_degree")
-    winners = mc.predicted_class(mc.class_node_scores(incidence, mc.class_edge_scores(incidence, seeds), hot))
+    winners = mc.predicted_class(mc.class_node_scores(incidence, mc.class_edge_scores(incidence, seeds)))
     joined = classes.join(winners.select(NODE, TARGET), NODE, "left")
     hit = F.coalesce((F.col(TARGET) == F.col("label_index")).cast("double"), F.lit(0.0))
     return joined.groupBy("train_set").agg(F.avg(hit).alias("accuracy"), F.count(F.lit(1)).alias("n"))

@@ -64,11 +64,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/hyperspread/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the shared folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared work folder and read it back.
 
-    Used by iterative jobs so the plan does not grow with every layer and a lost
-    executor does not force recomputation from the first layer.
+    Iterative jobs use this so the plan does not grow with every layer and a lost
+    executor does not force recomputation from the first layer. The rows are
+    computed once (a reliable RDD checkpoint would compute them twice), and the
+    table read back carries its real size, so the planner's broadcast choices
+    for it rest on measured bytes rather than estimates.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
