@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hyperspread.functions.text import clean_name
 from hyperspread.operators import builders as bd
 from hyperspread.operators import multiclass as mc
+from hyperspread.operators import subwords as sw
 from hyperspread.plans.sql_common import one_layer_ctes
 from hyperspread.schema import EDGE, NODE, TARGET
 from hyperspread.sources import read_table
@@ -123,3 +124,14 @@ def sentiment_spread_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     joined = classes.join(winners.select(NODE, TARGET), NODE, "left")
     hit = F.coalesce((F.col(TARGET) == F.col("label_index")).cast("double"), F.lit(0.0))
     return joined.groupBy("train_set").agg(F.avg(hit).alias("accuracy"), F.count(F.lit(1)).alias("n"))
+
+
+def subword_vocabulary(spark: SparkSession, tables: str, size: int = 1000) -> DataFrame:
+    """Learn ``size`` subword pieces from the training texts and encode every text into piece ids.
+
+    Returns ``textId, word_pos, piece_pos, piece, pieceId``: one row per piece of
+    every word occurrence; ``(textId, pieceId)`` are incidence rows of a text
+    hypergraph whose hyperedges are pieces rather than whole words.
+    """
+    texts = _texts(spark, tables)
+    return sw.encode_texts(texts, sw.train_pieces(texts, size))
