@@ -49,7 +49,11 @@ def fan_out_hot_keys(incidence: DataFrame, class_scores: DataFrame, key: str) ->
 
 
 def class_edge_scores(
-    incidence: DataFrame, seeds: DataFrame, labels: DataFrame | None = None, labelled_only: bool = False
+    incidence: DataFrame,
+    seeds: DataFrame,
+    labels: DataFrame | None = None,
+    labelled_only: bool = False,
+    multi_label: bool = False,
 ) -> DataFrame:
     """``edgeId, target, edge_score``: share of the hyperedge's rows held by seeds of each class.
 
@@ -57,10 +61,18 @@ def class_edge_scores(
     unknown nodes too), or with ``labelled_only`` only rows of nodes with a known
     label in ``labels``. One left join attaches each row's class; a single
     aggregation then gives both counts, and the per-hyperedge total is summed over
-    at most (classes + 1) aggregated rows, never over raw rows.
+    at most (classes + 1) aggregated rows, never over raw rows. With
+    ``multi_label`` a node may seed several classes (each counts its rows once).
     """
     require_columns(incidence, NODE, EDGE, what="incidence")
     require_columns(seeds, NODE, TARGET, what="seeds")
+    if multi_label:
+        # A node may seed several classes, so the degree is counted on the rows alone.
+        counts = incidence.select(NODE, EDGE).join(seeds.select(NODE, TARGET).distinct(), NODE)
+        counts = counts.groupBy(EDGE, TARGET).agg(F.count(F.lit(1)).alias("_n"))
+        return counts.join(edge_rows(incidence), EDGE).select(
+            EDGE, TARGET, (F.col("_n") / F.col("edge_degree")).alias(EDGE_SCORE)
+        )
     info = seeds.select(NODE, TARGET, F.lit(1).alias("_lab"))
     if labelled_only:
         if labels is None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hyperspread.operators import binary as bn
 from hyperspread.operators import builders as bd
+from hyperspread.operators import multiclass as mc
 from hyperspread.schema import NODE, PROP
 from hyperspread.sources import read_table
 
@@ -59,3 +60,24 @@ def movie_genre_spread(spark: SparkSession, tables: str, genre: str = "drama") -
     prepared = bn.prepare_masked(incidence, genre_signal(movies, genre))
     hot = bn.hot_edges(prepared.groupBy("edgeId").agg(F.count(F.lit(1)).alias("n_rows")))
     return bn.one_layer(prepared, 1.0, hot, name="prediction").select(F.col(NODE).alias("movieId"), "prediction")
+
+
+def movie_genre_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every genre spread at once: each rated movie's share, per genre, of its raters' movies with that genre.
+
+    Returns ``movieId, genre, genre_index, score`` for scores above 0. All
+    catalogued movies are training seeds of each of their genres (multi-label);
+    ratings of movies missing from the catalogue are dropped. For one genre it
+    equals ``movie_genre_spread``.
+    """
+    movies = read_table(spark, tables, "movies")
+    genres = bd.multi_hot_labels(movies)
+    ratings = read_table(spark, tables, "ratings").join(movies.select("movieId"), "movieId", "left_semi")
+    incidence = bd.edges_from_interactions(ratings)
+    seeds = genres.select(F.col("movieId").alias(NODE), F.col("genre_index").alias("target"))
+    edge_scores = mc.class_edge_scores(incidence, seeds, multi_label=True)
+    scores = mc.class_node_scores(incidence, edge_scores)
+    names = genres.select("genre", F.col("genre_index").alias("target")).distinct()
+    return scores.join(names, "target").select(
+        F.col(NODE).alias("movieId"), "genre", F.col("target").alias("genre_index"), F.col("node_score").alias("score")
+    )

@@ -111,14 +111,12 @@ GROUP BY c.train_set"""
 )
 
 
-def sentiment_spread_accuracy(spark: SparkSession, tables: str) -> DataFrame:
-    """Spread training sentiments over shared frequent words; accuracy on train and test texts."""
-    texts = _texts(spark, tables)
+def _sentiment_accuracy(texts: DataFrame, incidence: DataFrame) -> DataFrame:
+    """``train_set, accuracy, n`` of one-layer class spreading from training texts over ``incidence``."""
     index = bd.label_index(texts, "sentiment")
     classes = texts.select(F.col("textId").alias(NODE), "train_set", clean_name("sentiment").alias("label")).join(
         index.select("label", "label_index"), "label"
     )
-    incidence = text_hypergraph(texts, training_vocabulary(texts, 1000))
     seeds = classes.filter(F.col("train_set")).select(NODE, F.col("label_index").alias(TARGET))
     winners = mc.predicted_class(mc.class_node_scores(incidence, mc.class_edge_scores(incidence, seeds)))
     joined = classes.join(winners.select(NODE, TARGET), NODE, "left")
@@ -126,6 +124,11 @@ def sentiment_spread_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     return joined.groupBy("train_set").agg(F.avg(hit).alias("accuracy"), F.count(F.lit(1)).alias("n"))
 
 
+def sentiment_spread_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Spread training sentiments over shared frequent words; accuracy on train and test texts."""
+    texts = _texts(spark, tables)
+    return _sentiment_accuracy(texts, text_hypergraph(texts, training_vocabulary(texts, 1000)))
+
 def subword_vocabulary(spark: SparkSession, tables: str, size: int = 1000) -> DataFrame:
     """Learn ``size`` subword pieces from the training texts and encode every text into piece ids.
 
@@ -135,3 +138,18 @@ def subword_vocabulary(spark: SparkSession, tables: str, size: int = 1000) -> Da
     """
     texts = _texts(spark, tables)
     return sw.encode_texts(texts, sw.train_pieces(texts, size))
+
+
+def sentiment_subword_accuracy(spark: SparkSession, tables: str, size: int = 1000) -> DataFrame:
+    """Spread training sentiments over learned subword pieces (not whole words); accuracy on train and test texts.
+
+    Each text is a node, each of its pieces one membership (repeats count).
+    Pieces of characters never seen in training (id 0) are left out, so they
+    do not link unrelated texts.
+    """
+    texts = _texts(spark, tables)
+    pieces = sw.encode_texts(texts, sw.train_pieces(texts, size))
+    incidence = pieces.filter(F.col("pieceId") > 0).select(
+        F.col("textId").alias(NODE), F.col("pieceId").cast("long").alias(EDGE)
+    )
+    return _sentiment_accuracy(texts, incidence)
