@@ -109,3 +109,20 @@ def dense_reindex(incidence: DataFrame, nodes: DataFrame) -> DataFrame:
 def attach_features(nodes: DataFrame, features: DataFrame, cols: tuple[str, ...] = ("label",)) -> DataFrame:
     """Node rows with their feature vector (null when the node has none)."""
     return nodes.select(NODE, *cols).join(features.select(NODE, "features"), NODE, "left")
+
+
+def edges_from_matrix_rows(rows: DataFrame, key: str = NODE, membership: str = "membership") -> DataFrame:
+    """Dense membership rows -> incidence: one ``nodeId, edgeId`` row per array cell equal to 1.
+
+    Each input row is one node with a 0/1 array over all hyperedges; the cell's
+    0-based position is the hyperedge id. Exploding happens inside each task, so
+    the dense form is never gathered anywhere.
+    """
+    require_columns(rows, key, membership, what="matrix rows")
+    cells = rows.select(F.col(key).alias(NODE), F.posexplode(membership).alias(EDGE, "_v"))
+    return cells.filter(F.col("_v") == F.lit(1)).select(NODE, F.col(EDGE).cast("long").alias(EDGE))
+
+
+def tagged_union(train: DataFrame, test: DataFrame, flag: str = "train_set") -> DataFrame:
+    """Rows of both inputs with a boolean ``flag``: true for ``train`` rows, false for ``test`` rows."""
+    return train.withColumn(flag, F.lit(True)).unionByName(test.withColumn(flag, F.lit(False)))

@@ -1,5 +1,6 @@
 """Readers for the tables the jobs take as input."""
 
+from hyperspread.sources.csv import incidence_from_csv, read_csv, read_latin1_texts
 from hyperspread.sources.tables import read_table, table_path
 
-__all__ = ["read_table", "table_path"]
+__all__ = ["incidence_from_csv", "read_csv", "read_latin1_texts", "read_table", "table_path"]
