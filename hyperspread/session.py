@@ -45,18 +45,17 @@ def work_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running hyperspread jobs on a cluster")
-        root = tempfile.mkdtemp(prefix="hyperspread-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running hyperspread jobs on a cluster")
+    # The setting is fixed once the context runs, so a local session gets a
+    # checkpoint folder of its own through the context instead.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="hyperspread-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
