@@ -59,7 +59,7 @@ class HypergraphAverager(Estimator, _AveragerParams, DefaultParamsReadable, Defa
             values = state.start
             for _ in range(layers - 1):
                 values = state.layer(values, alpha)
-            rows = state.by_node.join(values, NODE)
+            rows = state.rows.join(values, NODE)
             scores = rows.groupBy(EDGE).agg(F.avg(VALUE).alias(EDGE_PROP))
         model = HypergraphAveragerModel(scores)
         model._set(layers=layers, alpha=alpha)

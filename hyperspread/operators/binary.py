@@ -13,11 +13,10 @@ that attaches r(e) back to the rows splits hot hyperedges (see ``skew``).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyperspread.operators.skew import SALT, HotKeys, find_hot_keys, join_splitting_hot
+from hyperspread.operators.skew import HotKeys, find_hot_keys, join_splitting_hot
 from hyperspread.schema import EDGE, EDGE_PROP, NODE, PROP, TRAIN, require_columns
 from hyperspread.session import cut_lineage
 
@@ -86,41 +85,31 @@ def layer_rows(prepared: DataFrame, alpha: float = 1.0, hot: HotKeys | None = No
 
 
 class SpreadingState:
-    """Prepared rows held twice, partitioned by node and by (hyperedge, bucket).
-
-    Every layer joins node values to the rows on ``nodeId`` and edge scores to
-    the rows on ``edgeId``. Holding both copies in their join partitioning means
-    a layer shuffles only node- and hyperedge-sized tables, never the rows; hot
-    hyperedges are spread over buckets so no task holds one of them whole.
+    """Prepared rows and their hot hyperedges, found once for all layers.
+
+    Every layer joins node values to the rows on ``nodeId`` and edge means to
+    the rows on ``edgeId``. The rows are read again by each layer rather than
+    held in executor memory: measured, two cached copies in join partitioning
+    cost more than the shuffles they save, and a lost executor then drops no
+    cached blocks. Hot hyperedges are spread over buckets in the second join,
+    so no task holds one of them whole.
     """
 
     def __init__(self, prepared: DataFrame, hot: HotKeys | None = None):
         require_columns(prepared, NODE, EDGE, PROP, what="prepared rows")
-        spark = prepared.sparkSession
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         rows = prepared.select(NODE, EDGE, PROP)
         self.hot = hot if hot is not None else hot_edges(rows.groupBy(EDGE).agg(F.count(F.lit(1)).alias("n_rows")))
-        self._buckets = self.hot.bucket_count()
-        self.by_node = rows.select(NODE, EDGE).repartition(parts, NODE).persist(StorageLevel.MEMORY_AND_DISK)
-        self.by_edge = (
-            rows.select(NODE, EDGE, F.pmod(F.xxhash64(F.col(NODE)), self._buckets).cast("int").alias(SALT))
-            .repartition(parts, EDGE, SALT)
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        self.rows = rows.select(NODE, EDGE)
         self.start = rows.groupBy(NODE).agg(F.max(PROP).alias(VALUE))
 
     def layer(self, values: DataFrame, alpha: float) -> DataFrame:
         """Values ``nodeId, value`` after one more layer."""
-        edge_means = self.by_node.join(values, NODE).groupBy(EDGE).agg(F.avg(VALUE).alias("_r"))
-        bucketed = edge_means.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._buckets - F.lit(1))))
-        node_means = self.by_edge.join(bucketed, [EDGE, SALT]).groupBy(NODE).agg(F.avg("_r").alias("_m"))
+        edge_means = self.rows.join(values, NODE).groupBy(EDGE).agg(F.avg(VALUE).alias("_r"))
+        joined = join_splitting_hot(self.rows, edge_means, EDGE, self.hot, spread_by=NODE)
+        node_means = joined.groupBy(NODE).agg(F.avg("_r").alias("_m"))
         new = F.lit(1.0 - alpha) * F.col(VALUE) + F.lit(float(alpha)) * F.col("_m")
         return values.join(node_means, NODE, "left").select(NODE, new.alias(VALUE))
 
-    def release(self) -> None:
-        self.by_node.unpersist()
-        self.by_edge.unpersist()
-
 
 def spread_layers(
     prepared: DataFrame, layers: int, alpha: float = 1.0, checkpoint_every: int = 3, state: SpreadingState | None = None
@@ -161,7 +150,6 @@ def spread_until_converged(
         values = new
         if change is None or change < tolerance:
             break
-    state.release()
     return values.select(NODE, VALUE, F.lit(run).cast("int").alias("layers"))
 
 
