@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -40,19 +40,23 @@ def find_hot_keys(degrees: DataFrame, key: str, count_col: str, min_rows: int =
 
     The fair share is total rows / shuffle partitions (at least ``min_rows``); a
     hot key gets ceil(count / share) buckets. At most ``partitions`` keys can
-    exceed the share, which bounds what is collected here.
+    exceed the share, so the hot keys are among the ``partitions`` largest: one
+    pass takes those (a bounded top-k per task) and observes the total on the
+    way, and only they reach the driver.
     """
     spark = degrees.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = degrees.agg(F.sum(count_col).alias("t")).first()["t"] or 0
-    share = max(total // max(parts, 1), min_rows)
-    rows = (
-        degrees.filter(F.col(count_col) > share)
-        .select(key, F.ceil(F.col(count_col) / F.lit(share)).cast("int").alias("n"))
-        .limit(parts + 1)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    seen = Observation()
+    top = (
+        degrees.select(key, count_col)
+        .observe(seen, F.sum(count_col).alias("t"))
+        .orderBy(F.desc(count_col), F.asc(key))
+        .limit(parts)
         .collect()
     )
-    return HotKeys(key, {r[key]: r["n"] for r in rows})
+    total = seen.get.get("t") or 0
+    share = max(total // parts, min_rows)
+    return HotKeys(key, {r[key]: -(-r[count_col] // share) for r in top if r[count_col] > share})
 
 
 def split_hot_join(
