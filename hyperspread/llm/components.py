@@ -18,14 +18,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are allowed; a node that has only loops is left out.
     """
     now = cut_lineage(edges.where("src <> dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
-    before = None
-    while (state := _signature(now)) != before:
-        before = state
+    before, state = None, _signature(now)
+    while state != before and state[0]:
         both = now.union(now.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        tied = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        tied = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         lowest = tied.groupBy("u").agg(F.min("v").alias("m"))
-        now = cut_lineage(tied.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(lowest).distinct())
+        now = cut_lineage(tied.join(lowest, "u").select(F.when(F.col("v") > F.col("m"), F.col("v")).otherwise(F.col("u")).alias("u"), F.col("m").alias("v")).union(lowest).distinct())
+        before, state = state, _signature(now)
     return now.select(F.col("u").alias("id"), F.col("v").alias("component")).union(now.select("v", "v").distinct())
 
 

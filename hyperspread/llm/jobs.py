@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hyperspread.llm.mixing import mix_sources
 from hyperspread.llm.near_duplicates import Likeness, near_duplicate_groups
 from hyperspread.llm.packing import pack_documents
+from hyperspread.llm.quality import judge_documents, train_judge
+from hyperspread.llm.repeats import remove_repeats
 from hyperspread.llm.sharding import even_tree, place_documents
 from hyperspread.sources.tables import read_table
 
@@ -35,6 +38,18 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_table(spark, folder, "documents"))
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur elsewhere, as a digest."""
+    found = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics and verdict of each document, by trees trained on the labelled ones."""
+    documents = read_table(spark, folder, "documents")
+    return judge_documents(documents, train_judge(documents, read_table(spark, folder, "labels")))
+
+
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_path())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyperspread.llm.components import connected_components
-from hyperspread.llm.tiles import deal_tiles, forest
+from hyperspread.llm.tiles import deal_tiles, stars
 from hyperspread.llm.words import StretchHashes, blocks, mixed, sorted_by_text
 from hyperspread.session import cut_lineage
 
@@ -136,22 +136,23 @@ def estimate(registers: np.ndarray, sizes: np.ndarray, least: float) -> np.ndarr
     for k in range(m):
         same += registers[:, k, None] == registers[None, :, k]
     a, b = np.nonzero(np.triu(same >= (least - 0.1) * m, 1))
+    u, v = sizes[a] / (sizes[a] + sizes[b]), sizes[b] / (sizes[a] + sizes[b])
+    only_a, only_b = u - v * least, v - u * least  # chances that a or b is ahead, if the overlap is ``least``
+    equal, ahead = same[a, b].astype(float), np.zeros(len(a))
+    for lo in range(0, len(a), 100_000):
+        ahead[lo : lo + 100_000] = (registers[a[lo : lo + 100_000]] > registers[b[lo : lo + 100_000]]).sum(1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        slope = equal / least - ahead * v / only_a - (m - ahead - equal) * u / only_b
+    # The likelihood has one peak, which lies at ``least`` or above if it still rises there.
+    good = (only_a > 0) & (only_b > 0) & (slope >= 0)
     may = np.zeros((n, n), bool)
-    grid = np.linspace(0.02, 0.999, 50)
-    for lo in range(0, len(a), 20_000):
-        i, j = a[lo : lo + 20_000], b[lo : lo + 20_000]
-        ahead = (registers[i] > registers[j]).sum(1)[:, None]
-        equal = same[i, j].astype(int)[:, None]
-        u, v = sizes[i][:, None] / (sizes[i] + sizes[j])[:, None], sizes[j][:, None] / (sizes[i] + sizes[j])[:, None]
-        only_u, only_v = np.maximum(u - v * grid, 1e-4), np.maximum(v - u * grid, 1e-4)
-        fit = ahead * np.log(only_u) + (m - ahead - equal) * np.log(only_v) + equal * np.log(grid)
-        may[i, j] = grid[fit.argmax(1)] >= least
+    may[a[good], b[good]] = True
     return may | may.T
 
 
 def _edges(ids: np.ndarray, linked: np.ndarray) -> pa.Table:
-    parent, child = forest(linked)
-    return pa.table({"src": pa.array(ids[parent], pa.int64()), "dst": pa.array(ids[child], pa.int64())})
+    least, other = stars(ids, linked)
+    return pa.table({"src": pa.array(other, pa.int64()), "dst": pa.array(least, pa.int64())})
 
 
 def _proposer(like: Likeness) -> Callable:
@@ -202,7 +203,9 @@ def _verifier(like: Likeness) -> Callable:
         shared = shared_counts(sets)
         linked = 100 * shared >= like.percent * (sizes[:, None] + sizes[None] - shared)
         np.fill_diagonal(linked, False)
-        return _edges(ids, linked)
+        found = _edges(ids, linked)
+        alone = np.full(len(found), tile["strips"][0].as_py() == 1)
+        return found.append_column("final", pa.array(alone, pa.bool_()))
 
     return run
 
@@ -239,10 +242,14 @@ def near_duplicate_groups(documents: DataFrame, like: Likeness = Likeness()) ->
     chosen = groups.join(sizes, "grp").withColumnRenamed("id", "doc_id")
     sets = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "grp", "strips")
     sets = sets.mapInArrow(_set_writer(like), "doc_id long, grp long, strips long, hashes binary")
-    tiles = deal_tiles(sets, "doc_id", "strips").select("grp", "lo", "hi", "doc_id", "hashes")
-    links = tiles.groupBy("grp", "lo", "hi").applyInArrow(_verifier(like), "src long, dst long")
-
-    joined = firsts.join(connected_components(links).withColumnRenamed("id", "rep"), "rep", "left")
+    tiles = deal_tiles(sets, "doc_id", "strips").select("grp", "lo", "hi", "doc_id", "hashes", "strips")
+    links = tiles.groupBy("grp", "lo", "hi").applyInArrow(_verifier(like), "src long, dst long, final boolean")
+    links = cut_lineage(links, "links")
+    # A group of one tile has been seen whole; only the tiles of larger groups are still to be connected.
+    linked = links.where("final").select(F.col("src").alias("rep"), F.col("dst").alias("component"))
+    linked = linked.union(connected_components(links.where("not final")))
+
+    joined = firsts.join(linked, "rep", "left")
     joined = joined.select(*same, F.coalesce("component", "rep").alias("component_id"))
     result = found.select("doc_id", *same).join(joined, same, "left")
     component = F.coalesce("component_id", "doc_id")

@@ -22,24 +22,23 @@ def deal_tiles(rows: DataFrame, row_id: str, strips: str) -> DataFrame:
     return dealt.select("*", F.least("strip", "_other").alias("lo"), F.greatest("strip", "_other").alias("hi")).drop("_other")
 
 
-def forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the graph with the symmetric boolean matrix ``linked``: (parents, children)."""
-    n = len(linked)
-    free = np.ones(n, bool)
-    parents: list[np.ndarray] = []
-    children: list[np.ndarray] = []
-    for root in np.flatnonzero(linked.any(axis=1)):
+def stars(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The components of the graph with the symmetric boolean matrix ``linked``, as (smallest id, each other id) pairs."""
+    order = np.argsort(ids, kind="stable")
+    free = np.ones(len(ids), bool)
+    roots: list[np.ndarray] = []
+    members: list[np.ndarray] = []
+    for root in order[linked.any(axis=1)[order]]:
         if not free[root]:
             continue
         free[root] = False
         ahead = [root]
         while ahead:
-            at = ahead.pop()
-            new = np.flatnonzero(linked[at] & free)
+            new = np.flatnonzero(linked[ahead.pop()] & free)
             free[new] = False
-            parents.append(np.full(len(new), at))
-            children.append(new)
+            members.append(ids[new])
+            roots.append(np.full(len(new), ids[root]))
             ahead.extend(new)
-    if not parents:
+    if not roots:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(parents), np.concatenate(children)
+    return np.concatenate(roots), np.concatenate(members)
