@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyperspread.llm.language_model import score_documents
 from hyperspread.llm.mixing import mix_sources
 from hyperspread.llm.near_duplicates import Likeness, near_duplicate_groups
+from hyperspread.llm.near_vectors import near_duplicate_vectors
 from hyperspread.llm.packing import pack_documents
 from hyperspread.llm.quality import judge_documents, train_judge
 from hyperspread.llm.repeats import remove_repeats
@@ -23,6 +25,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score by a word-pair model of all the others."""
+    return score_documents(read_table(spark, folder, "documents"))
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in eight shards, and its shard once a ninth is added."""
     return place_documents(read_table(spark, folder, "documents"), even_tree(8))
@@ -33,6 +40,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"), Likeness(percent=85, words=3))
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of one and a half times all words takes of each document."""
     return mix_sources(read_table(spark, folder, "documents"))
