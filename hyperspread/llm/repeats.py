@@ -65,6 +65,7 @@ def _indexer(window: int, by_text: bool) -> Callable:
 
 def _factorer(window: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # factors whose windows this task has listed already
         for block in blocks(batches):
             codes = StretchHashes(block.word_codes())
             starts, value, at = _anchors(block, codes, window)
@@ -78,16 +79,21 @@ def _factorer(window: int) -> Callable:
             salt = np.uint64(0x9E3779B97F4A7C15)
             again = np.isin(value[begin] + row.astype(np.uint64) * salt, wanted.view(np.uint64) + owner.astype(np.uint64) * salt)
             begin, end, row = begin[again], end[again], row[again]
-            windows = codes.of(starts, starts + window).view(np.int64)
-            offsets = np.append(0, np.cumsum(end - begin))
-            chosen = windows[np.repeat(begin - offsets[:-1], end - begin) + np.arange(offsets[-1])]
             first = starts[begin]
+            factor = codes.of(first, starts[end - 1] + window).view(np.int64)
+            fresh = np.zeros(len(factor), bool)
+            found, place = np.unique(factor, return_index=True)
+            fresh[place[[f not in seen for f in found.tolist()]]] = True
+            seen.update(found.tolist())
+            listed = np.where(fresh, end - begin, 0)
+            offsets = np.append(0, np.cumsum(listed))
+            windows = codes.of(starts, starts + window).view(np.int64)[np.repeat(begin - offsets[:-1], listed) + np.arange(offsets[-1])]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(block.batch.column("key").to_numpy()[row], pa.int64()),
                     pa.array(first - block.first[row], pa.int32()),
-                    pa.array(codes.of(first, starts[end - 1] + window).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(chosen, pa.int64())),
+                    pa.array(factor),
+                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(windows), mask=pa.array(~fresh)),
                 ],
                 names=["key", "begin", "factor", "windows"],
             )
@@ -134,7 +140,7 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     factors = keyed.join(lists, "key").mapInArrow(_factorer(window), "key long, begin int, factor long, windows array<long>")
     factors = cut_lineage(factors, "factors")
 
-    distinct = factors.groupBy("factor").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
+    distinct = factors.groupBy("factor").agg(F.count("*").alias("n"), F.first("windows", ignorenulls=True).alias("windows"))
     windows = distinct.select("factor", "n", F.posexplode("windows").alias("place", "window"))
     often = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
     masks = windows.join(often, "window").groupBy("factor").agg(F.sum(F.expr("shiftleft(1L, place)")).alias("mask"))
