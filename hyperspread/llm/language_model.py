@@ -140,7 +140,7 @@ def _dealer(vocabulary: Vocabulary, head: np.ndarray, parts: int) -> Callable:
 PACKED = "part long, texts binary, scores binary, text binary, pair binary, n binary"
 
 
-def _joiner(words: np.ndarray) -> Callable:
+def _joiner(words: np.ndarray, parts: int) -> Callable:
     def run(part: pa.Table) -> pa.Table:
         """Count a partition's pairs over all texts, then score each text's share of them."""
         ready = pc.is_valid(part["scores"])
@@ -152,17 +152,26 @@ def _joiner(words: np.ndarray) -> Callable:
         _, at = np.unique(pair, return_inverse=True)
         count = np.bincount(at, n).astype(np.int64)[at]
         scores = np.bincount(text, pair_scores(pair, n, count, words), len(ids))
-        return pa.table(
-            {
-                "key": np.concatenate([ids, read(done, "texts", "<i8")]),
-                "score": np.concatenate([scores, read(done, "scores", "<f8")]),
-                "n_words": np.concatenate([np.zeros(len(ids), np.int64), read(done, "n", "<u4").astype(np.int64)]),
-            }
-        )
+        ids = np.concatenate([ids, read(done, "texts", "<i8")])
+        scores = np.concatenate([scores, read(done, "scores", "<f8")])
+        sizes = np.zeros(len(ids), np.int64)
+        sizes[len(ids) - pc.sum(pc.binary_length(done["texts"])).as_py() // 8 if len(done) else len(ids) :] = read(done, "n", "<u4")
+        # Texts meet again by the hash of their key, packed as before: a row for each two partitions, not for each text.
+        home = ids % parts
+        order = np.argsort(home, kind="stable")
+        cuts = np.searchsorted(home[order], np.arange(parts + 1))
+        rows = [(p, *(x[order[cuts[p] : cuts[p + 1]]].tobytes() for x in (ids, scores, sizes))) for p in np.flatnonzero(np.diff(cuts)).tolist()]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 3], strict=True)], names=["home", "texts", "scores", "sizes"])
 
     return run
 
 
+def _sum_up(part: pa.Table) -> pa.Table:
+    ids, scores, sizes = (np.frombuffer(b"".join(part[c].to_pylist()), k) for c, k in (("texts", "<i8"), ("scores", "<f8"), ("sizes", "<i8")))
+    keys, at = np.unique(ids, return_inverse=True)
+    return pa.table({"key": keys, "score": np.bincount(at, scores), "n_words": np.bincount(at, sizes).astype(np.int64)})
+
+
 def score_documents(documents: DataFrame, vocabulary_size: int = VOCABULARY) -> DataFrame:
     """``(doc_id, n_words, log_score, mean_log_score)`` for each row of ``documents(doc_id, text)``.
 
@@ -181,10 +190,11 @@ def score_documents(documents: DataFrame, vocabulary_size: int = VOCABULARY) ->
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(vocabulary.counts.sum()) // PARTITION_PAIRS)
     dealt = texts.mapInArrow(_dealer(vocabulary, head, parts), PACKED)
-    scores = dealt.groupBy("part").applyInArrow(_joiner(vocabulary.counts), "key long, score double, n_words long")
+    scores = dealt.groupBy("part").applyInArrow(_joiner(vocabulary.counts, parts), "home long, texts binary, scores binary, sizes binary")
+    scores = scores.groupBy("home").applyInArrow(_sum_up, "key long, score double, n_words long")
     # A repeated row has the same key as the first, so both get half of what they gathered together.
     copies = keyed.groupBy("key").agg(F.count("*").alias("copies"))
-    sums = scores.groupBy("key").agg(F.sum("score").alias("score"), F.sum("n_words").alias("n_words")).join(copies, "key")
+    sums = scores.join(copies, "key")
     sums = sums.select("key", (F.col("score") / F.col("copies")).alias("log_score"), (F.col("n_words") / F.col("copies")).cast("long").alias("n_words"))
     scored = keyed.select("doc_id", "key").join(sums, "key").select("doc_id", "n_words", "log_score")
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
