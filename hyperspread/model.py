@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from hyperspread.operators.binary import VALUE, SpreadingState, edge_scores
 from hyperspread.schema import EDGE, EDGE_PROP, NODE, PROP, require_columns
+from hyperspread.session import cut_lineage
 
 
 class _AveragerParams(Params):
@@ -58,7 +59,7 @@ class HypergraphAverager(Estimator, _AveragerParams, DefaultParamsReadable, Defa
             state = SpreadingState(dataset)
             values = state.start
             for _ in range(layers - 1):
-                values = state.layer(values, alpha)
+                values = cut_lineage(state.layer(values, alpha))
             rows = state.rows.join(values, NODE)
             scores = rows.groupBy(EDGE).agg(F.avg(VALUE).alias(EDGE_PROP))
         model = HypergraphAveragerModel(scores)

@@ -112,9 +112,12 @@ class SpreadingState:
 
 
 def spread_layers(
-    prepared: DataFrame, layers: int, alpha: float = 1.0, checkpoint_every: int = 3, state: SpreadingState | None = None
+    prepared: DataFrame, layers: int, alpha: float = 1.0, state: SpreadingState | None = None
 ) -> DataFrame:
-    """``nodeId, value`` after ``layers`` layers; node values are checkpointed every few layers."""
+    """``nodeId, value`` after ``layers`` layers.
+
+    A layer uses the values before it twice, so they are stored after each one; else the plan would double.
+    """
     if layers < 1:
         raise ValueError("layers must be at least 1")
     if layers == 1 and state is None:
@@ -123,7 +126,7 @@ def spread_layers(
     values = state.start
     for k in range(1, layers + 1):
         values = state.layer(values, alpha)
-        if checkpoint_every and k % checkpoint_every == 0 and k < layers:
+        if k < layers:
             values = cut_lineage(values)
     return values
 

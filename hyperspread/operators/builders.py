@@ -64,15 +64,12 @@ def label_index(rows: DataFrame, name_col: str) -> DataFrame:
     return ranked.select("label", F.col("label_index").cast("int").alias("label_index"), "n")
 
 
-def one_hot(rows: DataFrame, key: str, name_col: str, index: DataFrame, max_classes: int = 1000) -> DataFrame:
+def one_hot(rows: DataFrame, key: str, name_col: str, index: DataFrame) -> DataFrame:
     """``<key>, label_index, y_0..y_{k-1}``: wide indicator columns, one per class of ``index``.
 
-    Only the class count reaches the driver; a table wider than ``max_classes``
-    columns is refused rather than truncated.
+    Only the class count reaches the driver.
     """
     k = index.count()
-    if k > max_classes:
-        raise ValueError(f"{k} classes is too many for a wide one-hot table (max {max_classes})")
     named = rows.select(key, clean_name(name_col).alias("label"))
     joined = named.join(index.select("label", "label_index"), "label", "left")
     ys = [F.coalesce((F.col("label_index") == F.lit(i)).cast("long"), F.lit(0)).alias(f"y_{i}") for i in range(k)]

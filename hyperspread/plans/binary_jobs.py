@@ -7,14 +7,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyperspread.functions.ranking import global_rank, rounded, seeded_key
+from hyperspread.functions.ranking import global_rank, seeded_key
 from hyperspread.model import HypergraphAverager, HypergraphAveragerModel
 from hyperspread.operators import binary as bn
 from hyperspread.operators.degrees import edge_rows
 from hyperspread.operators.multiclass import arrival_memberships
 from hyperspread.operators.validate import binary_problems
 from hyperspread.schema import EDGE, EDGE_PROP, NODE, PROP, TRAIN
-from hyperspread.session import scratch_path
+from hyperspread.session import cut_lineage, scratch_path
 from hyperspread.sources import read_table
 
 # Prepared rows: memberships of nodes with a signal, masked to the training set.
@@ -174,18 +174,21 @@ kept AS (
     FROM x1 x JOIN node_signal s ON x.nodeId = s.nodeId
     WHERE s.training_set = false AND x.value IS NOT NULL
 )
-SELECT nodeId, prediction, truth, row_number() OVER (ORDER BY round(prediction, 9) DESC, nodeId ASC) AS rank FROM kept"""
+SELECT nodeId, prediction, truth, row_number() OVER (ORDER BY round(prediction, 13) DESC, nodeId ASC) AS rank FROM kept"""
 )
 
 
 def retrieval_ranking(spark: SparkSession, tables: str) -> DataFrame:
-    """Non-training nodes ranked by spread score (rounded to 9 decimals, ties by node id) next to their true signal."""
+    """Non-training nodes ranked by spread score next to their true signal; ties go to the smaller node id.
+
+    Scores are compared to 13 decimals: closer than that they differ only by the order of summing.
+    """
     memberships, signals = _inputs(spark, tables)
     prepared = bn.prepare_masked(memberships, signals)
     predictions = bn.one_layer(prepared, 1.0, _hot(prepared), name="prediction")
     kept = predictions.join(signals.filter(F.col(TRAIN) == F.lit(False)).select(NODE, F.col(PROP).alias("truth")), NODE)
     kept = kept.filter(F.col("prediction").isNotNull())
-    return global_rank(kept, [F.desc(rounded("prediction")), F.asc(NODE)], name="rank").select(
+    return global_rank(kept, [F.desc(F.round("prediction", 13)), F.asc(NODE)], name="rank").select(
         NODE, "prediction", "truth", "rank"
     )
 
@@ -226,7 +229,7 @@ def tune_layers_alpha(spark: SparkSession, tables: str) -> DataFrame:
     for alpha in (0.5, 1.0):
         values = state.start
         for layers in (1, 2, 3):
-            values = state.layer(values, alpha)
+            values = cut_lineage(state.layer(values, alpha))
             scored = values.filter(F.col(bn.VALUE).isNotNull()).join(truth, NODE)
             results.append(
                 scored.agg(F.avg(F.abs(F.col(bn.VALUE) - F.col("_t"))).alias("mae"), F.count(F.lit(1)).alias("n")).select(
@@ -249,8 +252,9 @@ CAPPED_EDGE_SPREAD_SQL = "WITH" + CAPPED_EDGE_SPREAD_SQL + ",\n" + layers_sql(1,
 def capped_edge_spread(spark: SparkSession, tables: str, cap: int = 10_000) -> DataFrame:
     """One-layer binary spreading that first removes hyperedges with more than ``cap`` rows."""
     memberships, signals = _inputs(spark, tables)
-    kept_edges = edge_rows(memberships).filter(F.col("edge_degree") <= F.lit(cap)).select(EDGE)
-    prepared = bn.prepare_masked(memberships.join(kept_edges, EDGE, "left_semi"), signals)
+    # Hyperedges over the cap are few, so the rows needn't be shuffled to find theirs.
+    oversized = edge_rows(memberships).filter(F.col("edge_degree") > F.lit(cap)).select(EDGE)
+    prepared = bn.prepare_masked(memberships.join(oversized, EDGE, "left_anti"), signals)
     return bn.one_layer(prepared, 1.0, None, name="prediction")
 
 

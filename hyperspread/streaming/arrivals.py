@@ -1,7 +1,7 @@
 """Score a stream of newly arriving nodes against a saved hyperedge model.
 
 Each arrival names a new node and the hyperedges it joins. The stream drops
-redelivered arrivals (same ``arrival_id``) and second arrivals of a node with
+redelivered and other second arrivals of a node with
 state kept in the checkpoint, so no row is scored twice; the dedup keeps no
 watermark, so late or reordered rows are never dropped. Each micro-batch is
 scored with a stream-static join to the model and written to its own
@@ -44,7 +44,7 @@ def start_arrival_scoring(
     reader = spark.readStream.schema(TABLE_SCHEMAS["arrivals"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    arrivals = reader.parquet(source).dropDuplicates(["arrival_id"]).dropDuplicates([NODE])
+    arrivals = reader.parquet(source).dropDuplicates([NODE])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         scored = model.transform(arrival_memberships(batch))
@@ -62,5 +62,5 @@ def start_arrival_scoring(
 
 
 def scored_arrivals(spark: SparkSession, output: str) -> DataFrame:
-    """``nodeId, prediction`` written so far by the stream."""
-    return spark.read.parquet(output).select(NODE, "prediction")
+    """``nodeId, prediction`` written so far by the stream; no rows if no arrival has joined a known hyperedge yet."""
+    return spark.read.schema(f"{NODE} long, prediction double").parquet(output).select(NODE, "prediction")
