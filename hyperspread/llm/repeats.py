@@ -143,7 +143,9 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     distinct = factors.groupBy("factor").agg(F.count("*").alias("n"), F.first("windows", ignorenulls=True).alias("windows"))
     windows = distinct.select("factor", "n", F.posexplode("windows").alias("place", "window"))
     often = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
-    masks = windows.join(often, "window").groupBy("factor").agg(F.sum(F.expr("shiftleft(1L, place)")).alias("mask"))
+    # Factors found more than once are repeated as a whole; only the windows of the others need to be looked up.
+    edges = windows.where("n = 1").join(often, "window").groupBy("factor").agg(F.sum(F.expr("shiftleft(1L, place)")).alias("mask"))
+    masks = distinct.where("n > 1").select("factor", F.expr("shiftrightunsigned(-1L, 64 - size(windows))").alias("mask")).union(edges)
     marks = factors.select("key", "begin", "factor").join(masks, "factor").groupBy("key")
     marks = marks.agg(F.collect_set(F.struct("begin", "mask")).alias("marks"))
 
