@@ -1,129 +1,103 @@
 """Subword pieces learned by pair merges, so that rare words share hyperedges with common ones.
 
-Training works on the table of distinct words, each held as its current
-segmentation (symbols separated by a blank; words are runs of letters, so a
-blank never occurs inside a symbol) and weighted by its occurrences in the
-training texts. Every round counts adjacent symbol pairs with one distributed
-aggregation, brings back only a bounded list of the most frequent pairs, and
-applies the ones that touch disjoint symbols as string rewrites inside the JVM.
-The word table is stored after every round, so the plan stays one round deep.
-Rounds, not words, drive the loop: the work per round grows with the number of
-distinct words, the number of rounds with the number of pieces wanted.
+Words are held as UTF-8 bytes, so every word of any script can be written with the 256 base pieces.
+Training works on the table of distinct words, each with its current segmentation (pieces in
+hexadecimal, separated by blanks) and its occurrences in the training texts. Every round counts
+adjacent pairs with one distributed aggregation and merges those that are the most frequent for
+both their pieces; at most one pair for each piece reaches the driver. The word table is stored
+after every round, so the plan stays one round deep.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyperspread.functions.text import words
 from hyperspread.session import cut_lineage
 
-UNKNOWN = "<unk>"
 SEP = " "
+BYTES = [f"{b:02X}" for b in range(256)]
+# A round merges pairs that are at least this share as frequent as the most frequent one; rarer ones wait.
+LEAST_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class PieceVocabulary:
-    """Learned pieces ``piece, pieceId`` (id 0 is the unknown piece) and the word table's segmentations."""
+    """Learned pieces ``symbol, piece, pieceId`` (ids below 256 are single bytes) and the word table's segmentations."""
 
     pieces: DataFrame
     segmented: DataFrame
     merges: list[tuple[str, str]]
 
 
-def _symbols(word: Column) -> Column:
-    """The characters of ``word`` (whole code points) joined by blanks."""
-    return F.array_join(F.regexp_extract_all(word, F.lit("(.)"), 1), SEP)
+def _apply(segmentation: Column, merges: list[tuple[str, str]]) -> Column:
+    """Rewrite every occurrence of each pair ``a b`` into ``ab``, left to right."""
+    for a, b in merges:
+        segmentation = F.regexp_replace(segmentation, rf"\b{a}{SEP}{b}\b", a + b)
+    return segmentation
 
 
-def _quote(symbol: str) -> str:
-    return "\\Q" + symbol.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+def piece_text(symbol: str) -> str:
+    """The piece as text, or each byte as ``<0x..>`` where it holds parts of characters. Words have no ``<``."""
+    try:
+        return bytes.fromhex(symbol).decode()
+    except UnicodeDecodeError:
+        return "".join(f"<0x{symbol[i : i + 2]}>" for i in range(0, len(symbol), 2))
 
 
-def _apply(segmentation: Column, merges: list[tuple[str, str]]) -> Column:
-    """Rewrite every blank-separated occurrence of each pair ``a b`` into ``ab``, left to right."""
-    out = segmentation
-    for a, b in merges:
-        out = F.regexp_replace(out, f"(?<=^|{SEP}){_quote(a)}{SEP}{_quote(b)}(?={SEP}|$)", (a + b).replace("\\", "\\\\").replace("$", "\\$"))
-    return out
+def _best_pairs(table: DataFrame) -> list[tuple[str, str]]:
+    """Pairs found twice or more that no other pair with the same first or the same second piece beats, best first."""
+    symbols = F.split("seg", SEP)
+    pairs = (
+        table.filter((F.col("weight") > 0) & (F.size(symbols) > 1))
+        .select(F.explode(F.arrays_zip(F.slice(symbols, 1, F.size(symbols) - 1).alias("a"), F.slice(symbols, 2, F.size(symbols)).alias("b"))), "weight")
+        .groupBy("col.a", "col.b")
+        .agg(F.sum("weight").alias("n"))
+        .filter("n >= 2")
+    )
+    first = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("n"), "b"))
+    second = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("n"), "a"))
+    best = pairs.withColumn("_a", first).withColumn("_b", second).filter("_a = 1 AND _b = 1")
+    rows = best.orderBy(F.desc("n"), "a", "b").collect()
+    return [(r["a"], r["b"]) for r in rows if r["n"] >= LEAST_SHARE * rows[0]["n"]]
 
 
-def _pick_disjoint(candidates: list[tuple[str, str, int]], wanted: int) -> list[tuple[str, str]]:
-    """Best pairs first; a pair is taken only if it shares no symbol with pairs taken before it in the round."""
-    used: set[str] = set()
-    taken: list[tuple[str, str]] = []
-    for a, b, _ in candidates:
-        if len(taken) >= wanted:
-            break
-        if a in used or b in used or a + b in used:
-            continue
-        taken.append((a, b))
-        used.update((a, b, a + b))
-    return taken
-
-
-def train_pieces(
-    texts: DataFrame, size: int = 1000, text: str = "text", train: str = "train_set", per_round: int = 64
-) -> PieceVocabulary:
-    """Learn at most ``size`` pieces (unknown piece included) from the words of the training texts.
-
-    The base pieces are the characters seen in training words; merges are added
-    until the vocabulary is full or no pair occurs twice. Pair counts are ordered
-    by count, then left and right symbol, so the result is the same on every
-    cluster. Every distinct word of ``texts`` is segmented, training or not.
+def train_pieces(texts: DataFrame, size: int = 1000, text: str = "text", train: str = "train_set") -> PieceVocabulary:
+    """Learn at most ``size`` pieces, the 256 single bytes included, from the words of the training texts.
+
+    Merges are added until the vocabulary is full or no pair occurs twice. Ties go to the smaller pieces, so the
+    result is the same on every cluster. Every distinct word of ``texts`` is segmented, training or not.
     """
+    if size < len(BYTES):
+        raise ValueError("size must leave room for the 256 single bytes")
     tokens = texts.select(F.explode(words(text)).alias("word"), F.coalesce(F.col(train).cast("int"), F.lit(0)).alias("_t"))
     table = tokens.groupBy("word").agg(F.sum("_t").alias("weight"))
-    table = cut_lineage(table.select("word", "weight", _symbols(F.col("word")).alias("seg")), "piece-words")
-    chars = (
-        table.filter(F.col("weight") > 0)
-        .select(F.explode(F.split("seg", SEP)).alias("piece"), "weight")
-        .groupBy("piece")
-        .agg(F.sum("weight").alias("n"))
-    )
-    base = [r["piece"] for r in chars.orderBy(F.desc("n"), F.asc("piece")).limit(max(size - 1, 0)).collect()]
+    digits = F.hex(F.col("word").cast("binary"))
+    table = cut_lineage(table.select("word", "weight", F.rtrim(F.regexp_replace(digits, "(..)", f"$1{SEP}")).alias("seg")), "piece-words")
+    symbols = dict.fromkeys(BYTES)  # two merge paths can spell the same piece; it keeps its first id
     merges: list[tuple[str, str]] = []
-    budget = max(size - 1 - len(base), 0)
-    while budget > 0:
-        symbols = F.split(F.col("seg"), SEP)
-        pairs = (
-            table.filter((F.col("weight") > 0) & (F.size(symbols) > 1))
-            .select(F.posexplode(F.slice(symbols, 1, F.size(symbols) - 1)).alias("i", "a"), symbols.alias("s"), "weight")
-            .select("a", F.element_at("s", F.col("i") + 2).alias("b"), "weight")
-            .groupBy("a", "b")
-            .agg(F.sum("weight").alias("n"))
-            .filter(F.col("n") >= 2)
-        )
-        top = pairs.orderBy(F.desc("n"), F.asc("a"), F.asc("b")).limit(min(per_round, budget) * 2).collect()
-        taken = _pick_disjoint([(r["a"], r["b"], r["n"]) for r in top], min(per_round, budget))
+    while len(symbols) < size:
+        taken = _best_pairs(table)[: size - len(symbols)]
         if not taken:
             break
         merges.extend(taken)
-        budget -= len(taken)
+        symbols.update(dict.fromkeys(a + b for a, b in taken))
         table = cut_lineage(table.select("word", "weight", _apply(F.col("seg"), taken).alias("seg")), "piece-words")
-    spark = texts.sparkSession
-    # Two merge paths can spell the same piece; it keeps its first id.
-    names = list(dict.fromkeys([UNKNOWN] + base + [a + b for a, b in merges]))
-    pieces = spark.createDataFrame([(p, i) for i, p in enumerate(names)], "piece string, pieceId int")
+    rows = [(s, piece_text(s), i) for i, s in enumerate(symbols)]
+    pieces = texts.sparkSession.createDataFrame(rows, "symbol string, piece string, pieceId int")
     return PieceVocabulary(pieces, table.select("word", "seg"), merges)
 
 
 def encode_texts(texts: DataFrame, vocabulary: PieceVocabulary, node: str = "textId", text: str = "text") -> DataFrame:
     """``<node>, word_pos, piece_pos, piece, pieceId``: every word of every text as its learned pieces.
 
-    Words are looked up in the segmented word table (a join on the word); the
-    piece dictionary holds at most the requested vocabulary size, so it is
-    broadcast. Characters never seen in training keep their text with piece id 0.
+    Words are looked up in the segmented word table (a join on the word); the piece dictionary holds at most
+    the requested vocabulary size, so it is broadcast.
     """
     occurrences = texts.select(node, F.posexplode(words(text)).alias("word_pos", "word"))
     segmented = occurrences.join(vocabulary.segmented, "word")
-    pieces = segmented.select(node, "word_pos", F.posexplode(F.split("seg", SEP)).alias("piece_pos", "piece"))
-    ids = F.broadcast(vocabulary.pieces)
-    out = pieces.join(ids, "piece", "left").select(
-        node, "word_pos", "piece_pos", "piece", F.coalesce("pieceId", F.lit(0)).alias("pieceId")
-    )
-    return out
-
+    pieces = segmented.select(node, "word_pos", F.posexplode(F.split("seg", SEP)).alias("piece_pos", "symbol"))
+    return pieces.join(F.broadcast(vocabulary.pieces), "symbol").select(node, "word_pos", "piece_pos", "piece", "pieceId")

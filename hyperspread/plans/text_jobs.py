@@ -144,12 +144,8 @@ def sentiment_subword_accuracy(spark: SparkSession, tables: str, size: int = 100
     """Spread training sentiments over learned subword pieces (not whole words); accuracy on train and test texts.
 
     Each text is a node, each of its pieces one membership (repeats count).
-    Pieces of characters never seen in training (id 0) are left out, so they
-    do not link unrelated texts.
     """
     texts = _texts(spark, tables)
     pieces = sw.encode_texts(texts, sw.train_pieces(texts, size))
-    incidence = pieces.filter(F.col("pieceId") > 0).select(
-        F.col("textId").alias(NODE), F.col("pieceId").cast("long").alias(EDGE)
-    )
+    incidence = pieces.select(F.col("textId").alias(NODE), F.col("pieceId").cast("long").alias(EDGE))
     return _sentiment_accuracy(texts, incidence)

@@ -1,6 +1,8 @@
 """Subword pieces: bounded vocabulary, exact round trip of every word, merges follow pair frequency."""
 
-from pyspark.sql import functions as F
+import re
+
+import pytest
 
 from hyperspread.operators import subwords as sw
 
@@ -14,32 +16,48 @@ TEXTS = [
 ]
 
 
-def _texts(spark):
-    return spark.createDataFrame(TEXTS, "textId bigint, text string, train_set boolean")
+def _texts(spark, rows=TEXTS):
+    return spark.createDataFrame(rows, "textId bigint, text string, train_set boolean")
+
+
+def _restored(texts, vocabulary):
+    """Each word put together again from its pieces, as ``{(textId, word_pos): word}``."""
+    found = {}
+    for r in sorted(sw.encode_texts(texts, vocabulary).collect(), key=lambda r: (r["textId"], r["word_pos"], r["piece_pos"])):
+        parts = re.findall(r"<0x(..)>|([^<]+)", r["piece"])
+        piece = b"".join(bytes.fromhex(code) if code else text.encode() for code, text in parts)
+        found[r["textId"], r["word_pos"]] = found.get((r["textId"], r["word_pos"]), b"") + piece
+    return {k: v.decode() for k, v in found.items()}
 
 
 def test_pieces_round_trip_and_stay_within_size(spark):
     texts = _texts(spark)
-    vocab = sw.train_pieces(texts, size=30, per_round=4)
-    pieces = vocab.pieces.collect()
-    assert len(pieces) <= 30 and len({r["pieceId"] for r in pieces}) == len(pieces)
-    assert {r["piece"] for r in pieces if r["pieceId"] == 0} == {sw.UNKNOWN}
-    enc = sw.encode_texts(texts, vocab)
-    words = enc.groupBy("textId", "word_pos").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("piece_pos", "piece"))), lambda x: x["piece"]), "").alias("w")
-    )
-    got = {(r["textId"], r["word_pos"]): r["w"] for r in words.collect()}
-    for tid, text, _ in TEXTS:
-        for i, w in enumerate((text or "").lower().replace("42", " ").split()):
-            assert got[(tid, i)] == w
-    unknown = enc.filter(F.col("pieceId") == 0).select("piece").distinct().collect()
-    assert {r["piece"] for r in unknown} == {"ñ", "z"}
+    vocabulary = sw.train_pieces(texts, size=270)
+    pieces = vocabulary.pieces.collect()
+    assert len(pieces) <= 270 and len({r["pieceId"] for r in pieces}) == len(pieces)
+    want = {(i, k): w for i, text, _ in TEXTS for k, w in enumerate((text or "").replace("42", " ").split())}
+    assert _restored(texts, vocabulary) == want
 
 
 def test_most_frequent_pair_merges_first(spark):
-    texts = _texts(spark)
-    vocab = sw.train_pieces(texts, size=100, per_round=1)
-    # "lo", "ow" and "we" each occur 7 times in training words; ties go to the smaller left symbol.
-    assert vocab.merges[:2] == [("l", "o"), ("lo", "w")]
-    again = sw.train_pieces(texts, size=100, per_round=1)
-    assert again.merges == vocab.merges
+    vocabulary = sw.train_pieces(_texts(spark), size=300)
+    # "lo", "ow" and "we" each occur 7 times in training words; ties go to the smaller piece.
+    first = [sw.piece_text(s) for s in vocabulary.merges[0]]
+    assert first == ["l", "o"]
+    smaller = sw.train_pieces(_texts(spark), size=260)
+    assert smaller.merges == vocabulary.merges[: len(smaller.merges)]
+
+
+def test_more_letters_than_pieces_still_learns_merges(spark):
+    """Four hundred different letters, each word twice: more letters than there are pieces."""
+    letters = [chr(0x4E00 + k) for k in range(400)]
+    rows = [(k, f"{c}{letters[0]} {c}{letters[0]}", True) for k, c in enumerate(letters)]
+    texts = _texts(spark, rows)
+    vocabulary = sw.train_pieces(texts, size=300)
+    assert len(vocabulary.merges) >= 300 - 256
+    assert _restored(texts, vocabulary) == {(k, i): c + letters[0] for k, c in enumerate(letters) for i in (0, 1)}
+
+
+def test_no_room_for_bytes_is_refused(spark):
+    with pytest.raises(ValueError):
+        sw.train_pieces(_texts(spark), size=100)
