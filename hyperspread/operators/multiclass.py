@@ -10,6 +10,8 @@ smaller class, so the result does not depend on summation order.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +37,23 @@ def hot_edges_of(incidence: DataFrame) -> HotKeys:
     return find_hot_keys(edge_rows(incidence), EDGE, "edge_degree")
 
 
-def fan_out_hot_keys(incidence: DataFrame, class_scores: DataFrame, key: str) -> HotKeys:
+@dataclass(frozen=True)
+class Degrees:
+    """Membership rows per hyperedge and per node, stored so that several layers count them once."""
+
+    edges: DataFrame
+    nodes: DataFrame
+
+    @classmethod
+    def stored(cls, incidence: DataFrame) -> Degrees:
+        return cls(cut_lineage(edge_rows(incidence), "edge-degrees"), cut_lineage(node_rows(incidence), "node-degrees"))
+
+    @classmethod
+    def counted(cls, incidence: DataFrame) -> Degrees:
+        return cls(edge_rows(incidence), node_rows(incidence))
+
+
+def fan_out_hot_keys(incidence: DataFrame, class_scores: DataFrame, key: str, degrees: Degrees | None = None) -> HotKeys:
     """Keys whose fan-out (membership rows x classes scored for the key) exceeds one task's share.
 
     A hyperedge of 80,000 rows scored for 40 classes sends 3.2 million rows out of
@@ -43,7 +61,8 @@ def fan_out_hot_keys(incidence: DataFrame, class_scores: DataFrame, key: str) ->
     that must be split.
     """
     classes = class_scores.groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
-    rows = incidence.groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
+    degrees = degrees or Degrees.counted(incidence)
+    rows = (degrees.edges if key == EDGE else degrees.nodes).toDF(key, "_r")
     weight = rows.join(classes, key).select(key, (F.col("_r") * F.col("_k")).alias("_w"))
     return find_hot_keys(weight, key, "_w")
 
@@ -90,7 +109,11 @@ def class_edge_scores(
 
 
 def class_node_scores(
-    incidence: DataFrame, edge_class_scores: DataFrame, hot: HotKeys | None = None, score_col: str = EDGE_SCORE
+    incidence: DataFrame,
+    edge_class_scores: DataFrame,
+    hot: HotKeys | None = None,
+    score_col: str = EDGE_SCORE,
+    degrees: Degrees | None = None,
 ) -> DataFrame:
     """``nodeId, target, node_score``: mean of r(e, c) over the node's rows (absent = 0).
 
@@ -100,18 +123,21 @@ def class_node_scores(
     """
     require_columns(edge_class_scores, EDGE, TARGET, score_col, what="class edge scores")
     scores = edge_class_scores.select(EDGE, TARGET, score_col)
+    degrees = degrees or Degrees.counted(incidence)
     if hot is None:
         # Stored once, so finding the hot keys and the join read the same rows.
         scores = cut_lineage(scores, "class-edge-scores")
-        hot = fan_out_hot_keys(incidence, scores, EDGE)
+        hot = fan_out_hot_keys(incidence, scores, EDGE, degrees)
     fan = join_splitting_hot(incidence.select(NODE, EDGE), scores, EDGE, hot, spread_by=NODE, hash_small=True)
     sums = fan.groupBy(NODE, TARGET).agg(F.sum(score_col).alias("_s"))
-    return sums.join(node_rows(incidence), NODE).select(
+    return sums.join(degrees.nodes, NODE).select(
         NODE, TARGET, (F.col("_s") / F.col("node_degree")).alias(NODE_SCORE)
     ).filter(F.col(NODE_SCORE) > 0)
 
 
-def spread_class_scores(incidence: DataFrame, node_class_scores: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def spread_class_scores(
+    incidence: DataFrame, node_class_scores: DataFrame, hot: HotKeys | None = None, degrees: Degrees | None = None
+) -> DataFrame:
     """One more multi-class layer: node scores -> hyperedge means -> node means (absent = 0).
 
     Both joins fan rows out to classes, so both split their hot keys: nodes
@@ -119,11 +145,12 @@ def spread_class_scores(incidence: DataFrame, node_class_scores: DataFrame, hot:
     from the data unless ``hot`` names them).
     """
     scores = cut_lineage(node_class_scores.select(NODE, TARGET, NODE_SCORE), "class-node-scores")
-    hot_nodes = fan_out_hot_keys(incidence, scores, NODE)
+    degrees = degrees or Degrees.stored(incidence)
+    hot_nodes = fan_out_hot_keys(incidence, scores, NODE, degrees)
     rows = join_splitting_hot(incidence.select(NODE, EDGE), scores, NODE, hot_nodes, spread_by=EDGE, hash_small=True)
     sums = rows.groupBy(EDGE, TARGET).agg(F.sum(NODE_SCORE).alias("_s"))
-    r2 = sums.join(edge_rows(incidence), EDGE).select(EDGE, TARGET, (F.col("_s") / F.col("edge_degree")).alias(EDGE_SCORE))
-    return class_node_scores(incidence, r2, hot)
+    r2 = sums.join(degrees.edges, EDGE).select(EDGE, TARGET, (F.col("_s") / F.col("edge_degree")).alias(EDGE_SCORE))
+    return class_node_scores(incidence, r2, hot, degrees=degrees)
 
 
 def _order(score_col: str, tie_col: str):

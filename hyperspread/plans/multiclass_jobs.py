@@ -209,8 +209,9 @@ def multiclass_layers_2(spark: SparkSession, tables: str) -> DataFrame:
     """Two-layer multi-class spreading; accuracy per split of the second layer's winners."""
     inputs = LabelInputs(spark, tables)
     inc = _memberships(spark, tables)
-    s1 = mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds))
-    winners = mc.predicted_class(mc.spread_class_scores(inc, s1))
+    degrees = mc.Degrees.stored(inc)
+    s1 = mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds), degrees=degrees)
+    winners = mc.predicted_class(mc.spread_class_scores(inc, s1, degrees=degrees))
     return mc.split_accuracy(inputs.labelled, winners).select("split", "accuracy")
 
 
