@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyperspread.operators.binary import VALUE, SpreadingState, edge_scores
+from hyperspread.operators.skew import HotKeys, join_splitting_hot
 from hyperspread.schema import EDGE, EDGE_PROP, NODE, PROP, require_columns
 from hyperspread.session import cut_lineage
 
@@ -68,16 +69,20 @@ class HypergraphAverager(Estimator, _AveragerParams, DefaultParamsReadable, Defa
 
 
 class HypergraphAveragerModel(Model, _AveragerParams, MLReadable, MLWritable):
-    """Holds ``edgeId, edgeProperty``; ``transform(incidence)`` gives ``nodeId, prediction``."""
+    """Holds ``edgeId, edgeProperty``; ``transform(incidence)`` gives ``nodeId, prediction``.
+
+    ``hot`` may name the largest hyperedges of the rows to score, so that no task joins one of them alone.
+    """
 
     def __init__(self, edge_scores: DataFrame | None = None):
         super().__init__()
         self._setDefault(layers=1, alpha=1.0)
         self.edge_scores = edge_scores
+        self.hot: HotKeys | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, NODE, EDGE, what="incidence")
-        joined = dataset.select(NODE, EDGE).join(self.edge_scores, EDGE)
+        joined = join_splitting_hot(dataset.select(NODE, EDGE), self.edge_scores, EDGE, self.hot, spread_by=NODE)
         return joined.groupBy(NODE).agg(F.avg(EDGE_PROP).alias("prediction"))
 
     def write(self) -> MLWriter:

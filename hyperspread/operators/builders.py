@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hyperspread.functions.ranking import global_rank
 from hyperspread.functions.text import clean_name, strip_space, words
+from hyperspread.operators.skew import find_hot_keys, join_splitting_hot
 from hyperspread.schema import EDGE, NODE, require_columns
 
 
@@ -88,17 +89,21 @@ def multi_hot_labels(items: DataFrame, key: str = "movieId", labels_col: str = "
     )
 
 
-def dense_reindex(incidence: DataFrame, nodes: DataFrame) -> DataFrame:
+def dense_reindex(incidence: DataFrame, nodes: DataFrame, hot_rows: int = 100_000) -> DataFrame:
     """``nodeId, edgeId, node_index, edge_index``: consecutive 0-based ids.
 
     Node positions come from the node table's ids ascending, hyperedge positions
     from all distinct hyperedges ascending, numbered before rows of unknown nodes
-    are dropped (so hyperedge indexes may have gaps).
+    are dropped (so hyperedge indexes may have gaps). Hyperedges of over ``hot_rows``
+    rows are split if they exceed a task's fair share.
     """
     require_columns(incidence, NODE, EDGE, what="incidence")
     node_ids = global_rank(nodes.select(NODE).distinct(), [F.asc(NODE)], name="node_index", base=0)
-    edge_ids = global_rank(incidence.select(EDGE).distinct(), [F.asc(EDGE)], name="edge_index", base=0)
-    return incidence.select(NODE, EDGE).join(node_ids, NODE).join(edge_ids, EDGE).select(
+    edges = incidence.groupBy(EDGE).agg(F.count(F.lit(1)).alias("_n"))
+    edge_ids = global_rank(edges, [F.asc(EDGE)], name="edge_index", base=0)
+    hot = find_hot_keys(edge_ids, EDGE, "_n", hot_rows)
+    known = incidence.select(NODE, EDGE).join(node_ids, NODE)
+    return join_splitting_hot(known, edge_ids.drop("_n"), EDGE, hot, spread_by=NODE).select(
         NODE, EDGE, "node_index", "edge_index"
     )
 

@@ -23,6 +23,8 @@ from hyperspread.session import cut_lineage
 
 EDGE_SCORE = "edge_score"
 NODE_SCORE = "node_score"
+# Class scores that one task may hold in a hash table: some 100 MB.
+HASHED_ROWS = 1_000_000
 
 
 def seed_labels(split_table: DataFrame, labels: DataFrame, split: str = "train") -> DataFrame:
@@ -67,6 +69,15 @@ def fan_out_hot_keys(incidence: DataFrame, class_scores: DataFrame, key: str, de
     return find_hot_keys(weight, key, "_w")
 
 
+def fits_in_hash_tables(stored: DataFrame) -> bool:
+    """Whether a stored table, spread over the shuffle partitions, can be held as one hash table a task.
+
+    Parquet keeps its row counts, so this reads no rows.
+    """
+    parts = max(int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    return stored.count() <= parts * HASHED_ROWS
+
+
 def class_edge_scores(
     incidence: DataFrame,
     seeds: DataFrame,
@@ -124,11 +135,13 @@ def class_node_scores(
     require_columns(edge_class_scores, EDGE, TARGET, score_col, what="class edge scores")
     scores = edge_class_scores.select(EDGE, TARGET, score_col)
     degrees = degrees or Degrees.counted(incidence)
+    hashed = False
     if hot is None:
         # Stored once, so finding the hot keys and the join read the same rows.
         scores = cut_lineage(scores, "class-edge-scores")
         hot = fan_out_hot_keys(incidence, scores, EDGE, degrees)
-    fan = join_splitting_hot(incidence.select(NODE, EDGE), scores, EDGE, hot, spread_by=NODE, hash_small=True)
+        hashed = fits_in_hash_tables(scores)
+    fan = join_splitting_hot(incidence.select(NODE, EDGE), scores, EDGE, hot, spread_by=NODE, hash_small=hashed)
     sums = fan.groupBy(NODE, TARGET).agg(F.sum(score_col).alias("_s"))
     return sums.join(degrees.nodes, NODE).select(
         NODE, TARGET, (F.col("_s") / F.col("node_degree")).alias(NODE_SCORE)
@@ -147,7 +160,8 @@ def spread_class_scores(
     scores = cut_lineage(node_class_scores.select(NODE, TARGET, NODE_SCORE), "class-node-scores")
     degrees = degrees or Degrees.stored(incidence)
     hot_nodes = fan_out_hot_keys(incidence, scores, NODE, degrees)
-    rows = join_splitting_hot(incidence.select(NODE, EDGE), scores, NODE, hot_nodes, spread_by=EDGE, hash_small=True)
+    hashed = fits_in_hash_tables(scores)
+    rows = join_splitting_hot(incidence.select(NODE, EDGE), scores, NODE, hot_nodes, spread_by=EDGE, hash_small=hashed)
     sums = rows.groupBy(EDGE, TARGET).agg(F.sum(NODE_SCORE).alias("_s"))
     r2 = sums.join(degrees.edges, EDGE).select(EDGE, TARGET, (F.col("_s") / F.col("edge_degree")).alias(EDGE_SCORE))
     return class_node_scores(incidence, r2, hot, degrees=degrees)

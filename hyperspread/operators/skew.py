@@ -90,7 +90,8 @@ def join_splitting_hot(
     used for fan-out joins, where every row of ``big`` meets several rows of
     ``small``. Both sides are partitioned by key, the rows of ``big`` stream
     through, and the fan-out is spread over as many tasks as ``big`` fills,
-    whatever the size estimates of the two inputs say.
+    whatever the size estimates of the two inputs say. Ask for it only if a
+    partition of ``small`` is known to fit in a task's memory.
     """
     if hot is None or not hot.buckets:
         return big.join(small.hint("shuffle_hash") if hash_small else small, key, how)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hyperspread.schema import NODE, require_columns
 
 
-def parse_split_lines(lines: DataFrame) -> DataFrame:
-    """``nodeId, split``: one row per distinct node id listed in a line of that split.
+def _listed_ids(lines: DataFrame) -> DataFrame:
+    """``nodeId, split``: one row for each id in a line, repeats kept.
 
     Lines split on runs of white space; blank lines give nothing. A token that is
     not a decimal id fails the job (``raise_error``) instead of being skipped.
@@ -21,7 +21,17 @@ def parse_split_lines(lines: DataFrame) -> DataFrame:
     node = F.when(F.col("tok").rlike(r"^[0-9]+$"), F.col("tok").cast("long")).otherwise(
         F.raise_error(F.concat(F.lit("split line holds a non-numeric token: "), F.col("tok")))
     )
-    return tokens.select(node.cast("long").alias(NODE), "split").distinct()
+    return tokens.select(node.cast("long").alias(NODE), "split")
+
+
+def parse_split_lines(lines: DataFrame) -> DataFrame:
+    """``nodeId, split``: one row per distinct node id listed in a line of that split."""
+    return _listed_ids(lines).distinct()
+
+
+def count_split_ids(lines: DataFrame) -> DataFrame:
+    """``nodeId, split, n``: how often the lines of a split list each node id."""
+    return _listed_ids(lines).groupBy(NODE, "split").agg(F.count(F.lit(1)).alias("n"))
 
 
 def labelled_splits(split_table: DataFrame, labels: DataFrame) -> DataFrame:

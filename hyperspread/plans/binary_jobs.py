@@ -14,6 +14,7 @@ from hyperspread.operators.degrees import edge_rows
 from hyperspread.operators.multiclass import arrival_memberships
 from hyperspread.operators.validate import binary_problems
 from hyperspread.schema import EDGE, EDGE_PROP, NODE, PROP, TRAIN
+from hyperspread.operators.skew import HotKeys
 from hyperspread.session import cut_lineage, scratch_path
 from hyperspread.sources import read_table
 
@@ -57,8 +58,10 @@ def _prepared(spark: SparkSession, tables: str) -> DataFrame:
     return bn.prepare_masked(memberships, signals)
 
 
-def _hot(prepared: DataFrame):
-    return bn.hot_edges(prepared.groupBy(EDGE).agg(F.count(F.lit(1)).alias("n_rows")))
+def _hot(spark: SparkSession, tables: str) -> HotKeys:
+    """The largest hyperedges by all their rows, so that counting needs no join with the signals."""
+    memberships = read_table(spark, tables, "memberships")
+    return bn.hot_edges(memberships.groupBy(EDGE).agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 PREPARE_MASKED_SQL = "WITH" + PREPARED_CTE + "\nSELECT nodeId, edgeId, nodeProperty, training_set FROM prepared"
@@ -83,7 +86,7 @@ NODE_SCORES_SQL = "WITH" + PREPARED_CTE + "\nSELECT nodeId, m AS prediction, n_e
 def node_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Stage two: each node's mean of its hyperedges' stage-one scores, and its distinct hyperedges."""
     prepared = _prepared(spark, tables)
-    return bn.node_scores(prepared, hot=_hot(prepared))
+    return bn.node_scores(prepared, hot=_hot(spark, tables))
 
 
 SPREAD_BINARY_SIGNAL_SQL = "WITH" + PREPARED_CTE + ",\n" + layers_sql(1, 1.0) + "\nSELECT nodeId, value AS prediction FROM x1"
@@ -92,7 +95,7 @@ SPREAD_BINARY_SIGNAL_SQL = "WITH" + PREPARED_CTE + ",\n" + layers_sql(1, 1.0) +
 def spread_binary_signal(spark: SparkSession, tables: str) -> DataFrame:
     """Whole binary job: mask, spread one layer, one prediction per node."""
     prepared = _prepared(spark, tables)
-    return bn.one_layer(prepared, 1.0, _hot(prepared), name="prediction")
+    return bn.one_layer(prepared, 1.0, _hot(spark, tables), name="prediction")
 
 
 LAYER_ROWS_SQL = (
@@ -109,7 +112,7 @@ FROM prepared p JOIN edge_scores e ON p.edgeId = e.edgeId JOIN x1 x ON p.nodeId
 def layer_rows(spark: SparkSession, tables: str) -> DataFrame:
     """One layer in row-preserving form: every prepared row with its edge score and new node value."""
     prepared = _prepared(spark, tables)
-    return bn.layer_rows(prepared, 1.0, _hot(prepared))
+    return bn.layer_rows(prepared, 1.0, _hot(spark, tables))
 
 
 LAYER_BLEND_SQL = "WITH" + PREPARED_CTE + ",\n" + layers_sql(1, 0.5) + "\nSELECT nodeId, value FROM x1"
@@ -118,7 +121,7 @@ LAYER_BLEND_SQL = "WITH" + PREPARED_CTE + ",\n" + layers_sql(1, 0.5) + "\nSELECT
 def layer_blend(spark: SparkSession, tables: str) -> DataFrame:
     """One layer keeping half of each node's own value and taking half from its hyperedges."""
     prepared = _prepared(spark, tables)
-    return bn.one_layer(prepared, 0.5, _hot(prepared))
+    return bn.one_layer(prepared, 0.5, _hot(spark, tables))
 
 
 LAYERS_2_SQL = "WITH" + PREPARED_CTE + ",\n" + layers_sql(2, 1.0) + "\nSELECT nodeId, value FROM x2"
@@ -185,7 +188,7 @@ def retrieval_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """
     memberships, signals = _inputs(spark, tables)
     prepared = bn.prepare_masked(memberships, signals)
-    predictions = bn.one_layer(prepared, 1.0, _hot(prepared), name="prediction")
+    predictions = bn.one_layer(prepared, 1.0, _hot(spark, tables), name="prediction")
     kept = predictions.join(signals.filter(F.col(TRAIN) == F.lit(False)).select(NODE, F.col(PROP).alias("truth")), NODE)
     kept = kept.filter(F.col("prediction").isNotNull())
     return global_rank(kept, [F.desc(F.round("prediction", 13)), F.asc(NODE)], name="rank").select(
@@ -292,8 +295,10 @@ FROM memberships m JOIN edge_scores e ON m.edgeId = e.edgeId GROUP BY m.nodeId""
 
 def predict_known(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the one-layer hyperedge model to every node of the incidence table."""
+    memberships = read_table(spark, tables, "memberships")
     model = one_layer_model(spark, tables)
-    return model.transform(read_table(spark, tables, "memberships"))
+    model.hot = _hot(spark, tables)
+    return model.transform(memberships)
 
 
 PREDICT_NEW_NODES_SQL = (

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
 
 def build_session(
     master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "hyperspread", driver_memory: str | None = None
@@ -73,5 +78,28 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     for it rest on measured bytes rather than estimates.
     """
     path = scratch_path(df.sparkSession, name)
+    made = _stored.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def removing_stored_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`cut_lineage` writes inside this block, once it ends.
+
+    Results are lazy and read those tables, so write or collect them inside the block::
+
+        with removing_stored_stages(spark):
+            spread_layers(prepared, layers=3).write.parquet(target)
+    """
+    made: list[str] = []
+    token = _stored.set(made)
+    try:
+        yield
+    finally:
+        _stored.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hyperspread.operators.builders import tagged_union
 from hyperspread.schema import EDGE, NODE
 
+TEXTS = "textId long, text string, sentiment string"
+# Stands for a missing value while Latin-1 files are parsed: a character that no such file can hold.
+NO_VALUE = "\u2400"
+
 
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType,
+    schema: StructType | str,
     sep: str = ",",
     encoding: str = "UTF-8",
     multi_line: bool = False,
+    null_value: str = "",
 ) -> DataFrame:
     """Scan CSV files with a header and a declared schema (no inference pass).
 
@@ -31,14 +37,23 @@ def read_csv(
         .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", null_value)
         .option("mode", "FAILFAST")
         .csv(path)
     )
 
 
-def read_latin1_texts(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """Text tables in ISO-8859-1 with quoted, possibly multi-line fields."""
-    return read_csv(spark, path, schema, sep=sep, encoding="ISO-8859-1", multi_line=True)
+def read_latin1_texts(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
+    """Text tables in ISO-8859-1 with quoted, possibly multi-line fields.
+
+    An empty field is null without quotes and an empty string with them.
+    """
+    return read_csv(spark, path, schema, sep=sep, encoding="ISO-8859-1", multi_line=True, null_value=NO_VALUE)
+
+
+def read_text_sets(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+    """``textId, text, sentiment, train_set``: the records of the training and the test files, as the files hold them."""
+    return tagged_union(read_latin1_texts(spark, train_path, TEXTS), read_latin1_texts(spark, test_path, TEXTS))
 
 
 def incidence_from_csv(

@@ -2,7 +2,11 @@
 
 import random
 
-from hyperspread.operators.skew import find_hot_keys
+import pytest
+
+from hyperspread.model import HypergraphAveragerModel
+from hyperspread.operators.builders import dense_reindex
+from hyperspread.operators.skew import HotKeys, find_hot_keys
 
 
 def _expected(weights, parts, min_rows):
@@ -30,3 +34,17 @@ def test_hot_keys_match_the_definition(spark):
 def test_hot_keys_of_an_empty_table(spark):
     table = spark.createDataFrame([], "edgeId long, w long")
     assert find_hot_keys(table, "edgeId", "w", min_rows=1).buckets == {}
+
+
+def test_hot_hyperedges_change_no_result(spark):
+    rows = [(n, 1) for n in range(60)] + [(n, 2 + n % 5) for n in range(40)]
+    incidence = spark.createDataFrame(rows, "nodeId long, edgeId long")
+    nodes = spark.range(50).toDF("nodeId")
+    whole, split = (sorted(map(tuple, dense_reindex(incidence, nodes, hot_rows=n).collect())) for n in (100_000, 1))
+    assert whole == split and len(whole) == 90
+
+    model = HypergraphAveragerModel(spark.createDataFrame([(e, e / 7) for e in range(1, 6)], "edgeId long, edgeProperty double"))
+    whole = {r["nodeId"]: r["prediction"] for r in model.transform(incidence).collect()}
+    model.hot = HotKeys("edgeId", {1: 4, 2: 2})
+    split = {r["nodeId"]: r["prediction"] for r in model.transform(incidence).collect()}
+    assert split == pytest.approx(whole) and len(whole) == 60

@@ -1,11 +1,13 @@
 """Dense membership rows, tagged unions and CSV sources."""
 
+import gzip
 import random
 
+import pytest
 from pyspark.sql import types as T
 
 from hyperspread.operators import builders as bd
-from hyperspread.sources import incidence_from_csv, read_latin1_texts
+from hyperspread.sources import incidence_from_csv, read_latin1_texts, read_split_files, read_text_sets
 
 
 def test_matrix_rows_give_one_incidence_row_per_one_cell(spark):
@@ -53,3 +55,34 @@ def test_incidence_from_two_csv_files(spark, scratch):
     assert nodes.count() == 2
     assert sorted(tuple(r) for r in inc.collect()) == [(0, 10), (1, 10), (1, 11), (1, 11)]
     assert inc.dtypes == [("nodeId", "bigint"), ("edgeId", "bigint")]
+
+
+def test_latin1_csv_keeps_empty_strings_blanks_and_line_breaks(spark, scratch):
+    # Made-up records: empty, missing and padded texts, backslashes and every kind of line break.
+    train = 'textId,text,sentiment\n1,"","Neutral "\n2,,\n3," a\r\nb\rc\nd\\""e"" ","x,y"\n'
+    test = 'textId,text,sentiment\n4,"\xff\\","\\n"\n'
+    for name, body in (("train", train), ("test", test)):
+        with open(f"{scratch}/{name}.csv", "wb") as f:
+            f.write(body.encode("latin-1"))
+    got = sorted(tuple(r) for r in read_text_sets(spark, f"{scratch}/train.csv", f"{scratch}/test.csv").collect())
+    assert got == [
+        (1, "", "Neutral ", True),
+        (2, None, None, True),
+        (3, ' a\r\nb\rc\nd\\"e" ', "x,y", True),
+        (4, "\xff\\", "\\n", False),
+    ]
+
+
+def test_split_files_count_every_listed_id(spark, scratch):
+    for name, body in (("train", "1 2\t3\n\n 2 \n"), ("test", "3\r\n"), ("valid", "")):
+        with gzip.open(f"{scratch}/{name}.csv.gz", "wb") as f:
+            f.write(body.encode())
+    got = sorted(tuple(r) for r in read_split_files(spark, scratch).collect())
+    assert got == [(1, "train", 1), (2, "train", 2), (3, "test", 1), (3, "train", 1)]
+
+
+def test_split_files_refuse_other_tokens(spark, scratch):
+    with open(f"{scratch}/train.txt", "w") as f:
+        f.write("1\n2x\n")
+    with pytest.raises(Exception, match="non-numeric token: 2x"):
+        read_split_files(spark, scratch).collect()
