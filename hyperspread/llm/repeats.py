@@ -140,7 +140,8 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     factors = keyed.join(lists, "key").mapInArrow(_factorer(window), "key long, begin int, factor long, windows array<long>")
     factors = cut_lineage(factors, "factors")
 
-    distinct = factors.groupBy("factor").agg(F.count("*").alias("n"), F.first("windows", ignorenulls=True).alias("windows"))
+    # The filter drops nothing. Spark adds it to some uses of ``distinct`` only, and shuffles those that differ again.
+    distinct = factors.where("factor IS NOT NULL").groupBy("factor").agg(F.count("*").alias("n"), F.first("windows", ignorenulls=True).alias("windows"))
     windows = distinct.select("factor", "n", F.posexplode("windows").alias("place", "window"))
     often = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
     # Factors found more than once are repeated as a whole; only the windows of the others need to be looked up.
