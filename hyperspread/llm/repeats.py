@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyperspread.llm.words import Block, StretchHashes, blocks
-from hyperspread.session import cut_lineage
 
 # Words in an anchor. Shorter ones recur by chance, longer ones make more anchors.
 ANCHOR = 8
@@ -138,7 +137,7 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     places = keyed.mapInArrow(_indexer(window, True), "anchor long, key long")
     lists = places.join(repeated, "anchor", "left_semi").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
     factors = keyed.join(lists, "key").mapInArrow(_factorer(window), "key long, begin int, factor long, windows array<long>")
-    factors = cut_lineage(factors, "factors")
+    # Used twice below, so texts are parsed twice from one shuffle: that takes less disk than storing all windows.
 
     # The filter drops nothing. Spark adds it to some uses of ``distinct`` only, and shuffles those that differ again.
     distinct = factors.where("factor IS NOT NULL").groupBy("factor").agg(F.count("*").alias("n"), F.first("windows", ignorenulls=True).alias("windows"))
