@@ -1,11 +1,13 @@
 """Scoring documents with a word-pair language model of the whole corpus, backing off to single words.
 
-The model knows a vocabulary of the most frequent words; all others count as one more word. A pair
-scores its count over its first word's count. A pair that no other text has scores 0.4 times its
-second word's share of all words. A document's own pairs are left out of the counts it is scored with.
-
-Pair counts are kept in tables partitioned by hash, where the documents' pairs meet them. Pairs of the
-very frequent words would fill single partitions; these are few, so their counts go to every task instead.
+Every word and every pair has its own count. A pair scores its count over its first word's count. A pair
+that no other text has scores 0.4 times its second word's share of all words. A document's own pairs are
+left out of the counts it is scored with.
+
+Counts are kept in tables partitioned by hash, where the documents' pairs meet them. The most frequent
+words have ranks, and every task knows their counts; pairs of two such words are partitioned by pair. Any
+other word is counted in the partition of its hash, to which all pairs with it are sent. Pairs of the very
+frequent words would fill single partitions; these are few, so their counts go to every task instead.
 """
 
 from __future__ import annotations
@@ -19,30 +21,38 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyperspread.llm.words import Block, blocks, mixed
+from hyperspread.llm.words import Block, blocks, mixed, sorted_by_text
 
-VOCABULARY = 65_535
+# How many words have ranks, which take 16 bits; UNRANKED stands for all others. Scores don't depend on it.
+RANKED = UNRANKED = 65_535
 # Pairs of words that are both among the first HEAD are counted in one small table. Any other pair has a
 # word of a higher rank in it, and so at most 1 / HEAD of all pairs.
 HEAD = 256
 BACKOFF = 0.4
 # Documents' pairs are dealt out so that a partition gets about this many.
 PARTITION_PAIRS = 4_000_000
+# What an unranked word's partition is told: the word is the first of a pair or the second, and the other word is
+# ranked or not; or the word starts a text.
+FIRST, FIRST_OF_UNRANKED, SECOND, SECOND_OF_UNRANKED, START = range(5)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Hashes of the known words in ascending order, their ranks, and counts by rank; the last rank is all other words."""
+    """Hashes of the ranked words in ascending order, their ranks, counts by rank, and how many words there are in all."""
 
     hashes: np.ndarray
     ranks: np.ndarray
     counts: np.ndarray
+    total: int
 
     def of(self, codes: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
-            return np.zeros(len(codes), np.int64)
+            return np.full(len(codes), UNRANKED)
         at = np.minimum(np.searchsorted(self.hashes, codes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == codes, self.ranks[at], len(self.hashes))
+        return np.where(self.hashes[at] == codes, self.ranks[at], UNRANKED)
+
+    def log_share(self, count: np.ndarray) -> np.ndarray:
+        return np.log(np.maximum(count, 1) / max(self.total, 1))
 
 
 def _word_counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +61,7 @@ def _word_counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n, pa.int64())], names=["word", "n"])
 
 
-def count_words(documents: DataFrame, size: int = VOCABULARY) -> Vocabulary:
+def count_words(documents: DataFrame, size: int = RANKED) -> Vocabulary:
     """The ``size`` most frequent words of ``documents(text)`` with their counts over all of them."""
     counts = documents.select("text").mapInArrow(_word_counter, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).persist()
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -59,18 +69,45 @@ def count_words(documents: DataFrame, size: int = VOCABULARY) -> Vocabulary:
     counts.unpersist()
     words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(words)
-    return Vocabulary(words[order], order, np.append(n, max(total - n.sum(), 1)))
+    return Vocabulary(words[order], order, n, total)
 
 
-def _pairs(block: Block, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, pair (first word's rank * 2^16 + second's) and count of each distinct pair of each text."""
-    rank = vocabulary.of(block.word_codes()).astype(np.uint64)
+def _pairs(block: Block, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, pair (first word's rank * 2^16 + second's) and count of each distinct pair of ranked words of each text."""
     start = block.window_starts(2)
+    start = start[(rank[start] != UNRANKED) & (rank[start + 1] != UNRANKED)]
+    rank = rank.astype(np.uint64)
     key = (block.row[start].astype(np.uint64) << np.uint64(32)) | (rank[start] << np.uint64(16)) | rank[start + 1]
     key, n = np.unique(key, return_counts=True)
     return (key >> np.uint64(32)).astype(np.int64), (key & np.uint64(0xFFFFFFFF)).astype(np.uint32), n
 
 
+def _pair_codes(word: np.ndarray, other: np.ndarray, role: np.ndarray) -> np.ndarray:
+    return mixed(word + mixed(other + (role.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)))
+
+
+def _unranked(block: Block, codes: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, unranked word, the pair's other word (its rank if it has one), role and count, distinct in each text.
+
+    A pair of two unranked words is listed for both of them.
+    """
+    rare = rank == UNRANKED
+    start = block.window_starts(2)
+    first, second = start[rare[start]], start[rare[start + 1]]
+    begin = block.first[np.flatnonzero(block.counts)]
+    begin = begin[rare[begin]]
+    at = np.concatenate([first, second + 1, begin])
+    names = np.where(rare, codes, rank.astype(np.uint64))
+    other = np.concatenate([names[first + 1], names[second], np.zeros(len(begin), np.uint64)])
+    role = np.concatenate([FIRST + rare[first + 1], SECOND + rare[second], np.full(len(begin), START)]).astype(np.uint8)
+    pair = _pair_codes(codes[at], other, role)
+    order = sorted_by_text(block.row[at], pair)
+    row, pair = block.row[at][order], pair[order]
+    new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (pair[1:] != pair[:-1]))[: len(row)])
+    one = order[new]
+    return row[new], codes[at][one], other[one], role[one], np.diff(np.append(new, len(row)))
+
+
 def _in_head(pair: np.ndarray) -> np.ndarray:
     return ((pair >> 16) < HEAD) & ((pair & 0xFFFF) < HEAD)
 
@@ -91,71 +128,96 @@ def _head_counter(vocabulary: Vocabulary) -> Callable:
     return run
 
 
-def pair_scores(pair: np.ndarray, own: np.ndarray, count: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The summed log score of a text's occurrences of each pair, given its count in the corpus and its own in the text."""
-    other, first = count - own, words[pair >> 16]
+def pair_scores(own: np.ndarray, count: np.ndarray, first: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The summed log score of a text's ``own`` occurrences of each pair, of ``count`` in the corpus.
+
+    ``first`` is the count of the pair's first word, ``share`` the logarithm of its second word's share of all words.
+    """
+    other = count - own
     seen = np.log(np.maximum(other, 1)) - np.log(np.maximum(first - own, other).clip(1))
-    return own * np.where(other > 0, seen, np.log(BACKOFF) + np.log(words[pair & 0xFFFF] / words.sum()))
+    return own * np.where(other > 0, seen, np.log(BACKOFF) + share)
+
+
+def _totals(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each key, the sum of ``n`` over all equal keys."""
+    _, at = np.unique(keys, return_inverse=True)
+    return np.bincount(at, n).astype(np.int64)[at]
+
+
+def _unranked_scores(word: np.ndarray, other: np.ndarray, role: np.ndarray, n: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The part of the log score that each row of ``_unranked`` adds, given all rows with its word."""
+    # Each occurrence of a word is the second of one pair or starts a text.
+    own_word = _totals(word, np.where(role >= SECOND, n, 0))
+    count = _totals(_pair_codes(word, other, role), n)
+    ranked = (role == FIRST) | (role == SECOND)
+    other_word = np.ones(len(n), np.int64)
+    other_word[ranked] = vocabulary.counts[other[ranked].astype(np.int64)]
+    leads = role < SECOND
+    first, second = np.where(leads, own_word, other_word), np.where(leads, other_word, own_word)
+    scores = pair_scores(n, count, first, vocabulary.log_share(second))
+    # Of two unranked words, the first one's partition scores the pair if other texts have it, else the second one's.
+    scores[(role == FIRST_OF_UNRANKED) & (count == n)] = 0
+    scores[(role == SECOND_OF_UNRANKED) & (count > n)] = 0
+    return np.where(role == START, n * vocabulary.log_share(own_word), scores)
+
+
+PACKED = {"texts": "<i8", "scores": "<f8", "text": "<u4", "pair": "<u4", "word": "<u8", "other": "<u8", "role": "u1", "n": "<u4"}
 
 
 def _dealer(vocabulary: Vocabulary, head: np.ndarray, parts: int) -> Callable:
     """For each block, its texts' pairs by hash partition, and in one row what can be scored at once."""
-    share = np.log(vocabulary.counts / vocabulary.counts.sum())
+    share = vocabulary.log_share(vocabulary.counts)
+
+    def dealt(ids: np.ndarray, part: np.ndarray, row: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        for p in np.flatnonzero(np.diff(cuts)):
+            own = order[cuts[p] : cuts[p + 1]]
+            present, text = np.unique(row[own], return_inverse=True)
+            yield {"part": p, "texts": ids[present], "text": text} | {name: c[own] for name, c in columns.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            row, pair, n = _pairs(block, vocabulary)
-            texts = len(block.offsets) - 1
+            codes = block.word_codes()
+            rank = vocabulary.of(codes)
+            ids = block.batch.column("key").to_numpy()
+            row, pair, n = _pairs(block, rank)
             common = _in_head(pair)
             c = pair[common]
-            scores = np.bincount(row[common], pair_scores(c, n[common], head[c >> 16, c & 0xFFFF], vocabulary.counts), texts)
+            at_once = pair_scores(n[common], head[c >> 16, c & 0xFFFF], vocabulary.counts[c >> 16], share[c & 0xFFFF])
+            scores = np.bincount(row[common], at_once, len(ids)).astype(float)
             full = np.flatnonzero(block.counts)
-            scores[full] += share[vocabulary.of(block.word_codes()[block.first[full]])]
+            full = full[rank[block.first[full]] != UNRANKED]
+            scores[full] += share[rank[block.first[full]]]
             row, pair, n = row[~common], pair[~common], n[~common]
-            part = (mixed(pair.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            ids = pa.array(block.batch.column("key").to_numpy(), pa.int64())
             rows = [{"part": len(pair) % parts, "texts": ids, "scores": scores, "n": block.counts}]
-            for p in np.flatnonzero(np.diff(cuts)):
-                own = order[cuts[p] : cuts[p + 1]]
-                present, text = np.unique(row[own], return_inverse=True)
-                rows.append({"part": p, "texts": ids.take(pa.array(present)), "text": text, "pair": pair[own], "n": n[own]})
-            pack = lambda name, kind: pa.array([np.asarray(r[name], kind).tobytes() if name in r else None for r in rows], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([r["part"] for r in rows], pa.int64()),
-                    pa.array([r["texts"].to_numpy().tobytes() for r in rows], pa.binary()),
-                    pack("scores", "<f8"),
-                    pack("text", "<u4"),
-                    pack("pair", "<u4"),
-                    pack("n", "<u4"),
-                ],
-                names=["part", "texts", "scores", "text", "pair", "n"],
-            )
+            rows += dealt(ids, (mixed(pair.astype(np.uint64)) % np.uint64(parts)).astype(np.int64), row, pair=pair, n=n)
+            row, word, other, role, n = _unranked(block, codes, rank)
+            rows += dealt(ids, (word % np.uint64(parts)).astype(np.int64), row, word=word, other=other, role=role, n=n)
+            packed = [pa.array([np.asarray(r[c], kind).tobytes() if c in r else None for r in rows], pa.binary()) for c, kind in PACKED.items()]
+            yield pa.RecordBatch.from_arrays([pa.array([r["part"] for r in rows], pa.int64()), *packed], names=["part", *PACKED])
 
     return run
 
 
-PACKED = "part long, texts binary, scores binary, text binary, pair binary, n binary"
-
-
-def _joiner(words: np.ndarray, parts: int) -> Callable:
+def _joiner(vocabulary: Vocabulary, parts: int) -> Callable:
     def run(part: pa.Table) -> pa.Table:
         """Count a partition's pairs over all texts, then score each text's share of them."""
-        ready = pc.is_valid(part["scores"])
-        done, part = part.filter(ready), part.filter(pc.invert(ready))
-        read = lambda table, name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        ids, pair, n = read(part, "texts", "<i8"), read(part, "pair", "<u4"), read(part, "n", "<u4").astype(np.int64)
-        texts, sizes = (pc.binary_length(part[c]).to_numpy() for c in ("texts", "text"))
-        text = read(part, "text", "<u4") + np.repeat(np.cumsum(texts // 8) - texts // 8, sizes // 4)
-        _, at = np.unique(pair, return_inverse=True)
-        count = np.bincount(at, n).astype(np.int64)[at]
-        scores = np.bincount(text, pair_scores(pair, n, count, words), len(ids))
-        ids = np.concatenate([ids, read(done, "texts", "<i8")])
-        scores = np.concatenate([scores, read(done, "scores", "<f8")])
-        sizes = np.zeros(len(ids), np.int64)
-        sizes[len(ids) - pc.sum(pc.binary_length(done["texts"])).as_py() // 8 if len(done) else len(ids) :] = read(done, "n", "<u4")
+        read = lambda table, name: np.frombuffer(b"".join(table[name].to_pylist()), PACKED[name])
+        done, ranked, unranked = (part.filter(pc.is_valid(part[c])) for c in ("scores", "pair", "word"))
+        found = [(read(done, "texts"), read(done, "scores"), read(done, "n").astype(np.int64))]
+        for table in (ranked, unranked):
+            ids, n = read(table, "texts"), read(table, "n").astype(np.int64)
+            texts, sizes = (pc.binary_length(table[c]).to_numpy() for c in ("texts", "text"))
+            text = read(table, "text") + np.repeat(np.cumsum(texts // 8) - texts // 8, sizes // 4)
+            if table is ranked:
+                pair = read(table, "pair")
+                first, second = vocabulary.counts[pair >> 16], vocabulary.counts[pair & 0xFFFF]
+                scores = pair_scores(n, _totals(pair, n), first, vocabulary.log_share(second))
+            else:
+                scores = _unranked_scores(*(read(table, c) for c in ("word", "other", "role")), n, vocabulary)
+            found.append((ids, np.bincount(text, scores, len(ids)), np.zeros(len(ids), np.int64)))
+        ids, scores, sizes = (np.concatenate(c) for c in zip(*found, strict=True))
         # Texts meet again by the hash of their key, packed as before: a row for each two partitions, not for each text.
         home = ids % parts
         order = np.argsort(home, kind="stable")
@@ -172,15 +234,15 @@ def _sum_up(part: pa.Table) -> pa.Table:
     return pa.table({"key": keys, "score": np.bincount(at, scores), "n_words": np.bincount(at, sizes).astype(np.int64)})
 
 
-def score_documents(documents: DataFrame, vocabulary_size: int = VOCABULARY) -> DataFrame:
+def score_documents(documents: DataFrame, ranked_words: int = RANKED) -> DataFrame:
     """``(doc_id, n_words, log_score, mean_log_score)`` for each row of ``documents(doc_id, text)``.
 
     ``log_score`` sums natural logarithms over all words: the first by its share of all words, each other by
     the pair it ends. Texts without words score 0 and have no mean. A repeated row gets its score again and
-    counts as another text. Other columns are ignored.
+    counts as another text. Other columns are ignored. ``ranked_words``, at most 65,535, doesn't change the scores.
     """
     spark = documents.sparkSession
-    vocabulary = count_words(documents, vocabulary_size)
+    vocabulary = count_words(documents, ranked_words)
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     texts = keyed.select("key", "text")
     head = np.zeros((HEAD, HEAD), np.int64)
@@ -188,9 +250,9 @@ def score_documents(documents: DataFrame, vocabulary_size: int = VOCABULARY) ->
     pair = found["pair"].to_numpy()
     head[pair >> 16, pair & 0xFFFF] = found["n"].to_numpy()
 
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(vocabulary.counts.sum()) // PARTITION_PAIRS)
-    dealt = texts.mapInArrow(_dealer(vocabulary, head, parts), PACKED)
-    scores = dealt.groupBy("part").applyInArrow(_joiner(vocabulary.counts, parts), "home long, texts binary, scores binary, sizes binary")
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), vocabulary.total // PARTITION_PAIRS)
+    dealt = texts.mapInArrow(_dealer(vocabulary, head, parts), ", ".join(["part long", *(f"{c} binary" for c in PACKED)]))
+    scores = dealt.groupBy("part").applyInArrow(_joiner(vocabulary, parts), "home long, texts binary, scores binary, sizes binary")
     scores = scores.groupBy("home").applyInArrow(_sum_up, "key long, score double, n_words long")
     # A repeated row has the same key as the first, so both get half of what they gathered together.
     copies = keyed.groupBy("key").agg(F.count("*").alias("copies"))

@@ -9,15 +9,11 @@ import pytest
 from hyperspread.llm.language_model import score_documents
 
 
-def expected(rows, size):
+def expected(rows):
     texts = [(text or "").encode().split() for _, text in rows]
     counts = collections.Counter(w for t in texts for w in t)
-    known = set(counts) if len(counts) <= size else None
-    assert known is not None or size == 0
-    texts = [[w if known else b"" for w in t] for t in texts]
-    counts = collections.Counter(w for t in texts for w in t)
     pairs = collections.Counter(p for t in texts for p in zip(t, t[1:]))
-    total = sum(counts.values()) + (1 if known else 0)  # the class of unknown words counts once at least
+    total = sum(counts.values())
     found = []
     for t in texts:
         own = collections.Counter(zip(t, t[1:]))
@@ -32,7 +28,7 @@ def expected(rows, size):
     return found
 
 
-@pytest.mark.parametrize("size", [5_000, 0])
+@pytest.mark.parametrize("size", [5_000, 300, 20, 0])
 def test_scores_equal_direct_counts(spark, size):
     rng = random.Random(5)
     words = [f"w{int(rng.paretovariate(0.6))}"[:6] for _ in range(3_000)]
@@ -40,11 +36,19 @@ def test_scores_equal_direct_counts(spark, size):
     rows += [(100, None), (101, ""), (102, rows[5][1])]
     frame = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, n_words string")
     got = {r.doc_id: (r.n_words, round(r.log_score, 6)) for r in score_documents(frame, size).collect()}
-    for (doc_id, _), (n, score) in zip(rows, expected(rows, size)):
+    for (doc_id, _), (n, score) in zip(rows, expected(rows)):
         assert got[doc_id][0] == n
         assert got[doc_id][1] == pytest.approx(score, abs=1e-4)
 
 
+def test_rare_words_keep_their_own_counts(spark):
+    rows = [(i, f"the x{i} y{i} the") for i in range(50)] + [(50, "the x1 y1 the"), (51, "the x1 y2 the")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.log_score for r in score_documents(frame, 1).collect()}
+    assert [got[i] for i, _ in rows] == pytest.approx([score for _, score in expected(rows)], abs=1e-5)
+    assert got[1] > got[51]  # a pair that another text has, against two rare words that never met
+
+
 def test_repeated_rows_and_an_empty_table(spark):
     frame = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b")], "doc_id long, text string")
     found = score_documents(frame).collect()
