@@ -26,9 +26,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies. Rows without a doc_id stay."""
-    others = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: one with the smallest doc_id, or without any if none has one."""
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +47,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources come near their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), F.explode(F.sequence(F.lit(1), "copies")))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"])).select([docs[c] for c in docs.columns])
+    # Rows may share a doc_id or have none. The text's hash comes first, so that equal runs take the same ones.
+    row = F.struct(F.xxhash64("text").alias("text"), F.monotonically_increasing_id().alias("number"))
+    rows = cut_lineage(docs.withColumn("_row", row), "numbered")
+    copies = mix_sources(rows, row="_row").where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.join(copies, "_row").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

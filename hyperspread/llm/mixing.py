@@ -33,7 +33,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def mix_sources(
-    documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 17
+    documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 17, row: str = "doc_id"
 ) -> DataFrame:
     """How many words the mix takes of each row of ``documents(doc_id, text, source)``.
 
@@ -41,10 +41,12 @@ def mix_sources(
     seeded order, whole ones until the target is met, so that only one per source is taken in part.
     ``copies`` rounds that one document, for those who write whole texts. Null or blank texts have size 0
     and none taken; a null source is a source of its own. Equal runs agree; other columns are ignored.
+    ``row`` names a column that tells rows apart where doc_id does not; the result has it too.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     place = F.xxhash64(F.lit(seed), "doc_id")
-    sized = documents.select("doc_id", "source", words.alias("size"), place.alias("place"))
+    names = list(dict.fromkeys(["doc_id", row]))
+    sized = documents.select(*names, "source", words.alias("size"), place.alias("place"))
     sized = cut_lineage(sized.withColumn("bucket", F.pmod("place", F.lit(BUCKETS))), "sizes")
 
     filled = sized.groupBy("source", "bucket").agg(F.sum("size").alias("n"))
@@ -54,14 +56,14 @@ def mix_sources(
     plan = begins.alias("b").join(targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source")))
     plan = plan.select("b.*", "source_size", "target")
 
-    inside = Window.partitionBy("source", "bucket").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "bucket").orderBy("place", "doc_id", "size", row).rowsBetween(Window.unboundedPreceding, -1)
     ordered = sized.withColumn("ahead", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     same = F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.bucket") == F.col("p.bucket"))
     found = ordered.alias("d").join(plan.alias("p"), same)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     left = F.round("target").cast("long") - whole * F.col("source_size") - F.col("begin") - F.col("ahead")
     part = F.greatest(F.lit(0), F.least("size", left))
-    return found.select("doc_id", "size", "source_size", "target", *_taken(whole, part))
+    return found.select(*names, "size", "source_size", "target", *_taken(whole, part))
 
 
 def _taken(whole: Column, part: Column) -> list[Column]:
