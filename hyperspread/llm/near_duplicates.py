@@ -29,6 +29,8 @@ LOG_BASE = math.log(1.001)
 TOP_REGISTER = 65_535
 # log of the scale at which registers start: covers sets from one shingle to about 10^18.
 LOG_SCALE = 20.0
+# A sketch has this many registers, or more if a low threshold needs them.
+REGISTERS = 120
 # A tile has at most about this many documents, or shingles, a strip.
 STRIP_DOCUMENTS = 1_024
 STRIP_SHINGLES = 1_000_000
@@ -36,22 +38,34 @@ STRIP_SHINGLES = 1_000_000
 
 @dataclass(frozen=True)
 class Likeness:
-    """What counts as near: ``percent`` of shared shingles of ``words`` words; how many bands of registers look for it.
+    """What counts as near: ``percent`` of shared shingles of ``words`` words; how often a pair at exactly that may be missed.
 
-    A pair at 85 percent misses all 20 bands of 6 registers once in about 10,000 times, one at 95 percent
-    practically never. ``slack`` is how far below the threshold an estimate may lie before the exact check
+    Bands are as long as ``REGISTERS`` allow at that rate: 20 bands of 6 registers at 85 percent, 24 of 5 at 80.
+    Closer pairs are missed less often. ``slack`` is how far below the threshold an estimate may lie before the exact check
     is skipped; 0.16 is about five standard deviations with 120 registers.
     """
 
     percent: int = 80
     words: int = 5
-    bands: int = 20
-    rows: int = 6
+    missed: float = 1e-4
     slack: float = 0.16
 
+    def _bands(self, rows: int) -> int:
+        agree = (self.percent / 100) ** rows
+        return 1 if agree == 1 else math.ceil(math.log(self.missed) / math.log1p(-agree))
+
+    @property
+    def rows(self) -> int:
+        """Registers in a band."""
+        return max((r for r in range(1, REGISTERS + 1) if r * self._bands(r) <= REGISTERS), default=1)
+
+    @property
+    def bands(self) -> int:
+        return self._bands(self.rows)
+
     @property
     def registers(self) -> int:
-        return self.bands * self.rows
+        return max(REGISTERS, self.bands * self.rows)
 
 
 def shingle_sets(block, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,9 +132,10 @@ def _sketcher(like: Likeness) -> Callable:
 
 
 def _band_keys(registers: np.ndarray, like: Likeness) -> np.ndarray:
-    keys = np.repeat(np.arange(1, like.bands + 1, dtype=np.uint64)[None], len(registers), 0)
-    by_band = registers.reshape(len(registers), like.bands, like.rows)
-    for k in range(like.rows):
+    bands, rows = like.bands, like.rows
+    keys = np.repeat(np.arange(1, bands + 1, dtype=np.uint64)[None], len(registers), 0)
+    by_band = registers[:, : bands * rows].reshape(len(registers), bands, rows)
+    for k in range(rows):
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + by_band[:, :, k])
     return keys.view(np.int64)
 

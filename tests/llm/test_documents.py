@@ -41,6 +41,12 @@ def test_near_duplicates_equal_all_pairs(documents, percent, size):
     assert len(found) == len(ROWS) and len(links) > 5
 
 
+@pytest.mark.parametrize("percent", [30, 80, 85, 99, 100])
+def test_bands_miss_few_pairs_at_the_threshold(percent):
+    like = Likeness(percent)
+    assert (1 - (percent / 100) ** like.rows) ** like.bands <= 1e-4
+
+
 @pytest.mark.parametrize("window", [4, 35])
 def test_repeats_equal_counting_every_window(documents, window):
     split = {i: words(t) for i, t, *_ in ROWS}
