@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hyperspread.llm import near_vectors
 from hyperspread.llm.chat import Budget, digest_windows, escape, format_conversations, unescape
-from hyperspread.llm.warc import audit, hash_tree, read_archive, write_archive
+from hyperspread.llm.warc import audit, hash_tree, read_archive, write_archive, write_records
 from tests.llm.helpers import smallest_reachable
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -86,3 +86,16 @@ def test_audit_finds_damaged_missing_and_added_records(spark, scratch):
     other = records.where("page_id <> 40").withColumn("record", F.when(F.col("page_id") == 7, F.lit(b"?")).otherwise(F.col("record")))
     assert {(r.page_id, r.problem) for r in audit(tree, hash_tree(other)).collect()} == {(7, "changed"), (40, "missing")}
     assert {(r.page_id, r.problem) for r in audit(hash_tree(other), tree).collect()} == {(7, "changed"), (40, "added")}
+
+
+def test_audit_of_a_replica_read_back_finds_only_its_damage(spark, scratch):
+    # Invented pages; the replica's records are corrupted on purpose.
+    pages = [(i, f"http://x/{i}", f"<p>{i}</p>" * 5) for i in range(200)] + [(9, "again", "x"), (None, "none", "y")]
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/archive")
+    records = read_archive(spark, f"{scratch}/archive")
+    damage = {20: ("Length: ", "Length: x"), 30: ("Length: 4", "Length: 0"), 40: ("Length: 4", "Length: 9"), 50: ("<p>", "<b>")}
+    texts = [(r.page_id, bytes(r.record)[:-4].decode()) for r in records.collect() if r.page_id != 10]
+    texts = [(t.replace(*damage[i]) if i in damage else t,) for i, t in texts]
+    write_records(spark.createDataFrame(texts, "value string").coalesce(2), f"{scratch}/replica")
+    found = audit(hash_tree(records), hash_tree(read_archive(spark, f"{scratch}/replica"))).collect()
+    assert sorted((r.page_id, r.problem) for r in found) == [(10, "missing"), *((i, "changed") for i in damage)]
