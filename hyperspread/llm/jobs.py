@@ -14,15 +14,18 @@ from hyperspread.llm.near_vectors import near_duplicate_vectors
 from hyperspread.llm.packing import pack_documents
 from hyperspread.llm.quality import judge_documents, train_judge
 from hyperspread.llm.repeats import remove_repeats
+from hyperspread.llm.resampling import Target, resample
 from hyperspread.llm.sharding import even_tree, place_documents
+from hyperspread.llm.token_counts import count_tokens
 from hyperspread.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
-def tokenizer_path() -> str:
+def tokenizer_path(name: str = TOKENIZER) -> str:
     """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +68,13 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_path())
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, and how much of it fits in 1,024 of them."""
+    return count_tokens(read_table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER), limit=1_024)
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark texts."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), Target())
