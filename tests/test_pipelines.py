@@ -12,6 +12,7 @@ from hyperspread.operators import binary as bn
 from hyperspread.operators.multiclass import arrival_memberships
 from hyperspread.operators.validate import binary_problems
 from hyperspread.plans.graph_jobs import merge_memberships, write_graph_tables
+from hyperspread.streaming import arrivals as arrivals_stream
 from hyperspread.streaming.arrivals import scored_arrivals, start_arrival_scoring
 from tests.helpers import LABELS, LINES, SIGNAL, as_dict, close, incidence
 
@@ -52,6 +53,28 @@ def test_stream_restart_adds_nothing_twice(spark, scratch):
     assert close(values[100], 0.75) and values[101] is None and close(values[102], 1.0)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 1, 0)])
+def test_stream_updates_a_node_that_arrives_again(spark, scratch, monkeypatch, order):
+    monkeypatch.setattr(arrivals_stream, "WHOLE_EVERY", 2)
+    rows = incidence(spark, [(1, 10), (2, 11), (3, 12), (4, 13)])
+    signal = spark.createDataFrame([(1, 1.0, True), (2, 0.0, True), (3, None, True), (4, float("nan"), True)], SIGNAL)
+    HypergraphAverager(layers=1).fit(bn.prepare_masked(rows, signal)).write().overwrite().save(f"{scratch}/model")
+    src = f"{scratch}/arrivals"
+    os.makedirs(src)
+    t = __import__("datetime").datetime(2024, 5, 1)
+    arrivals = [
+        [(1, 100, [10], t, None), (2, 101, [12], t, None), (3, 103, [13], t, None)],
+        [(4, 100, [11, 99, 11, None], t, None), (5, 102, [99], t, None)],
+        [(1, 100, [10], t, None), (6, 101, [10, 12], t.replace(month=2), None)],
+        [(7, 100, [], t, None), (8, 104, None, t, None)],
+    ]
+    for i in order:  # each file is a run of its own, after a stop
+        _arrival_file(src, f"{i}.parquet", arrivals[i])
+        start_arrival_scoring(spark, src, f"{scratch}/model", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    got = sorted((r["nodeId"], str(r["prediction"])) for r in scored_arrivals(spark, f"{scratch}/out").collect())
+    assert got == [(100, "0.5"), (101, "1.0"), (103, "nan")]
+
+
 def test_merge_is_idempotent(spark, scratch):
     table = f"{scratch}/memberships"
     incidence(spark, [(1, 10), (1, 10), (2, 11)]).write.parquet(table)
