@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hyperspread.class_model import settled_labels
 from hyperspread.functions.ranking import rounded
 from hyperspread.operators.degrees import edge_rows
-from hyperspread.operators.multiclass import NODE_SCORE, fan_out_hot_keys
+from hyperspread.operators.multiclass import NODE_SCORE, arrival_memberships, fan_out_hot_keys, predicted_class
 from hyperspread.operators.skew import join_splitting_hot
 from hyperspread.schema import EDGE, NODE, TARGET
 from hyperspread.session import cut_lineage
@@ -79,3 +80,38 @@ def suspect_labels(incidence: DataFrame, seeds: DataFrame) -> DataFrame:
     found = scores.groupBy(NODE, "label").agg(best.alias("_best"), F.max(F.when(same, F.col("_s"))).alias("label_score"))
     found = found.filter(-F.col("_best.order") > rounded("label_score"))
     return found.select(NODE, "label", "label_score", F.col("_best.target").alias("suggested"), F.col("_best.score").alias("suggested_score"))
+
+
+def backtest(incidence: DataFrame, seeds: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """``month, n, start_accuracy, refreshed_accuracy`` for each month with newly arrived nodes of known class.
+
+    A node counts in the month in which it first arrives, with all hyperedges it ever joins. Its class is predicted
+    from the hyperedges as they were at the start, and as they were after all nodes of earlier months had joined. Both
+    come from one pass: each hyperedge's changes are added up to every month in which it is asked for.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(F.min("arrived_at")) / 86_400_000_000).cast("int"))
+    nodes = arrivals.groupBy(NODE).agg((F.year(day) * 12 + F.month(day) - 1).alias("month"))
+    nodes = nodes.join(settled_labels(arrivals).select(NODE, F.col(TARGET).alias("label")), NODE, "left")
+    joined = cut_lineage(arrival_memberships(arrivals).join(nodes, NODE), "arrivals-by-month")
+
+    old = incidence.join(joined.select(EDGE).distinct(), EDGE, "left_semi").join(seeds.select(NODE, TARGET), NODE, "left")
+    changes = old.select(EDGE, F.lit(-1).alias("since"), TARGET).union(joined.select(EDGE, "month", "label"))
+    changes = changes.groupBy(EDGE, "since", TARGET).agg(F.count("*").alias("n"))
+    asked = joined.where(F.col("label").isNotNull()).select(NODE, EDGE, F.explode(F.array(F.lit(0), "month")).alias("by"))
+    asked = cut_lineage(asked, "memberships-to-judge")
+    # A hyperedge has at most a row for each month and class on either side.
+    counts = asked.select(EDGE, "by").distinct().join(changes, EDGE).where(F.col("since") < F.col("by"))
+    counts = counts.groupBy(EDGE, "by", TARGET).agg(F.sum("n").alias("n"))
+    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(EDGE, "by")))
+
+    known = asked.join(counts.select(EDGE, "by").distinct(), [EDGE, "by"]).groupBy(NODE, "by").agg(F.count("*").alias("_m"))
+    sums = asked.join(shares.where(F.col(TARGET).isNotNull()), [EDGE, "by"]).groupBy(NODE, "by", TARGET).agg(F.sum("share").alias("_s"))
+    scores = sums.join(known, [NODE, "by"]).select(NODE, "by", TARGET, (F.col("_s") / F.col("_m")).alias(NODE_SCORE))
+    winners = predicted_class(scores, group_cols=("by",)).select(NODE, "by", TARGET)
+
+    truth = nodes.where(F.col("label").isNotNull())
+    hits = winners.join(truth, NODE).where(F.col(TARGET) == F.col("label")).groupBy("month")
+    hits = hits.agg(F.count_if(F.col("by") == 0).alias("start"), F.count_if(F.col("by") > 0).alias("refreshed"))
+    months = truth.groupBy("month").agg(F.count("*").alias("n")).join(hits, "month", "left").na.fill(0)
+    name = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
+    return months.select(name.alias("month"), "n", *[(F.col(c) / F.col("n")).alias(f"{c}_accuracy") for c in ("start", "refreshed")])

@@ -229,9 +229,9 @@ def confusion_matrix(labelled: DataFrame, winners: DataFrame, split: str = "test
 
 
 def arrival_memberships(arrivals: DataFrame) -> DataFrame:
-    """``nodeId, edgeId``: distinct hyperedges each arriving node joins (redeliveries and repeats once)."""
+    """``nodeId, edgeId``: distinct hyperedges each arriving node joins (redeliveries and repeats once, nulls never)."""
     require_columns(arrivals, NODE, "members", what="arrivals")
-    return arrivals.select(NODE, F.explode("members").alias(EDGE)).distinct()
+    return arrivals.select(NODE, F.explode("members").alias(EDGE)).where(F.col(EDGE).isNotNull()).distinct()
 
 
 def classify_new_nodes(arrivals: DataFrame, incidence: DataFrame, edge_class_scores: DataFrame) -> DataFrame:

@@ -85,6 +85,13 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the tables matching ``pattern`` that were written to the end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [f.getPath().getParent().toString() for f in found]
+
+
 @contextmanager
 def removing_stored_stages(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that :func:`cut_lineage` writes inside this block, once it ends.

@@ -22,6 +22,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from hyperspread.model import HypergraphAveragerModel
 from hyperspread.operators.skew import join_splitting_hot
 from hyperspread.schema import EDGE, EDGE_PROP, NODE, TABLE_SCHEMAS
+from hyperspread.session import complete_tables
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,9 +56,7 @@ class _JoinedEdges(StatefulProcessor):
 
 def _written(spark: SparkSession, folder: str) -> list[int]:
     """The batches that have a complete table in ``folder``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return sorted(int(f.getPath().getParent().getName()) for f in found)
+    return sorted(int(path.split("/")[-1]) for path in complete_tables(spark, f"{folder}/*"))
 
 
 def _newest(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
