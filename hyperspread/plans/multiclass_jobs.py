@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyperspread.operators import multiclass as mc
 from hyperspread.operators.builders import edges_from_graph, edges_from_lists
+from hyperspread.operators.class_blocks import ClassBlocks
 from hyperspread.operators.splits import labelled_splits, parse_split_lines
 from hyperspread.plans.sql_common import ACCURACY_SELECT, SPLIT_CTES, one_layer_ctes
 from hyperspread.schema import NODE
+from hyperspread.session import cut_lineage
 from hyperspread.sources import read_table
 
+log = logging.getLogger(__name__)
+
+# Classes in a block, where nothing else is asked for.
+WIDTH = 8
+
 
 class LabelInputs:
     """The label side of a multi-class job: split pairs, labelled pairs and seeds."""
@@ -208,11 +218,30 @@ GROUP BY l.split"""
 def multiclass_layers_2(spark: SparkSession, tables: str) -> DataFrame:
     """Two-layer multi-class spreading; accuracy per split of the second layer's winners."""
     inputs = LabelInputs(spark, tables)
-    inc = _memberships(spark, tables)
-    degrees = mc.Degrees.stored(inc)
-    s1 = mc.class_node_scores(inc, mc.class_edge_scores(inc, inputs.seeds), degrees=degrees)
-    winners = mc.predicted_class(mc.spread_class_scores(inc, s1, degrees=degrees))
-    return mc.split_accuracy(inputs.labelled, winners).select("split", "accuracy")
+    blocks = ClassBlocks.of(_memberships(spark, tables), WIDTH)
+    scores = blocks.next(cut_lineage(blocks.first(inputs.seeds), "layer"))
+    return mc.split_accuracy(inputs.labelled, blocks.winners(scores)).select("split", "accuracy")
+
+
+def label_unlabelled_papers(spark: SparkSession, tables: str, batch_size: int = 5, most_layers: int = 3) -> DataFrame:
+    """A class for every paper without one, from the number of layers that is most accurate on the valid split.
+
+    The accuracy per split of each number of layers is logged, and stored under the work folder as ``layer-accuracy``.
+    """
+    inputs = LabelInputs(spark, tables)
+    blocks = ClassBlocks.of(_memberships(spark, tables), batch_size)
+    winners, reports, scores = [], [], None
+    for layers in range(1, most_layers + 1):
+        scores = cut_lineage(blocks.first(inputs.seeds) if scores is None else blocks.next(scores), "layer")
+        winners.append(cut_lineage(blocks.winners(scores), "winners"))
+        reports.append(mc.split_accuracy(inputs.labelled, winners[-1]).withColumn("layers", F.lit(layers)))
+    report = cut_lineage(reduce(DataFrame.unionByName, reports), "layer-accuracy").collect()  # a row a split and layer
+    for row in sorted(report):
+        log.info("%s: accuracy %.4f with %d layers", row["split"], row["accuracy"], row["layers"])
+    valid = [(-row["accuracy"], row["layers"]) for row in report if row["split"] == "valid"]
+    best = min(valid, default=(0, 1))[1]
+    unknown = inputs.labels.where(F.isnan("label")).select(NODE)
+    return unknown.join(winners[best - 1], NODE, "left").withColumn("layers", F.lit(best))
 
 
 CONFUSION_MATRIX_SQL = (
