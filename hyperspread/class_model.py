@@ -1,9 +1,9 @@
 """A stored class model: how many rows of each hyperedge belong to each class, kept under a name and updated in place.
 
-The model is a series of versions. The first holds the counts of an incidence table, each later one only what some
-arrivals added, with a record of what was learned: the arrivals' memberships and labels. So learning costs work in
-proportion to the arrivals, learning the same ones again changes nothing, and the scores always equal those of a
-model fitted afresh on all rows. A version counts once its last table is complete; one job at a time may write.
+The first version holds the counts of an incidence table, each later one only what some arrivals added, with a
+record of what was learned: the arrivals' memberships and labels. So learning costs work in proportion to the
+arrivals, learning the same ones again changes nothing, and the scores always equal those of a model fitted
+afresh on all rows.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from hyperspread.operators.multiclass import EDGE_SCORE, arrival_memberships, classify_new_nodes
 from hyperspread.schema import EDGE, NODE, TARGET
-from hyperspread.session import complete_tables, cut_lineage, work_root
+from hyperspread.session import cut_lineage
+from hyperspread.sources.versions import Versions
 
 _SCHEMAS = {
     "counts": f"{EDGE} long, {TARGET} int, n long",
     "memberships": f"{NODE} long, {EDGE} long",
-    "labels": f"{NODE} long, {TARGET} int, age long",  # written last
+    "labels": f"{NODE} long, {TARGET} int, age long",
 }
 # Training nodes keep their class, whatever an arrival says.
 _FIXED = -(1 << 62)
@@ -40,30 +41,18 @@ def _settled(labels: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The model ``name`` as it was at ``version``; see :meth:`create` and :meth:`load`."""
+    """The model stored under a name, as it was at ``version``; see :meth:`create` and :meth:`load`."""
 
-    spark: SparkSession
-    name: str
+    stored: Versions
     version: int
 
-    @staticmethod
-    def _folder(spark: SparkSession, name: str) -> str:
-        return f"{work_root(spark)}/hyperspread/class-models/{name}"
-
     def _read(self, table: str) -> DataFrame:
-        folder = self._folder(self.spark, self.name)
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(*[f"{folder}/{v}/{table}" for v in range(self.version + 1)])
-
-    @classmethod
-    def _write(cls, spark: SparkSession, name: str, version: int, tables: dict[str, DataFrame]) -> ClassModel:
-        for table in _SCHEMAS:
-            tables[table].write.mode("overwrite").parquet(f"{cls._folder(spark, name)}/{version}/{table}")
-        return cls(spark, name, version)
+        return self.stored.read(table, 0, self.version)
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, incidence: DataFrame, seeds: DataFrame) -> ClassModel:
         """Store the first version under a new name, from ``incidence(nodeId, edgeId)`` and ``seeds(nodeId, target)``."""
-        if cls.stored(spark, name):
+        if cls.exists(spark, name):
             raise ValueError(f"there is a class model named {name} already")
         rows = incidence.select(NODE, EDGE).join(seeds.select(NODE, TARGET), NODE, "left")
         tables = {
@@ -71,24 +60,27 @@ class ClassModel:
             "memberships": spark.createDataFrame([], _SCHEMAS["memberships"]),
             "labels": seeds.select(NODE, TARGET, F.lit(_FIXED).alias("age")),
         }
-        return cls._write(spark, name, 0, tables)
+        stored = Versions(spark, name, _SCHEMAS)
+        stored.write(0, tables)
+        return cls(stored, 0)
 
     @classmethod
-    def stored(cls, spark: SparkSession, name: str) -> bool:
+    def exists(cls, spark: SparkSession, name: str) -> bool:
         """Whether there is a model of that name."""
-        return bool(complete_tables(spark, f"{cls._folder(spark, name)}/*/labels"))
+        return Versions(spark, name, _SCHEMAS).current() is not None
 
     @classmethod
     def load(cls, spark: SparkSession, name: str) -> ClassModel:
         """The current version of the model stored under ``name``."""
-        found = complete_tables(spark, f"{cls._folder(spark, name)}/*/labels")
-        if not found:
+        stored = Versions(spark, name, _SCHEMAS)
+        version = stored.current()
+        if version is None:
             raise ValueError(f"there is no class model named {name}")
-        return cls(spark, name, max(int(path.split("/")[-2]) for path in found))
+        return cls(stored, version)
 
     def at(self, version: int) -> ClassModel:
         """The model as it was at an earlier version."""
-        return ClassModel(self.spark, self.name, version)
+        return ClassModel(self.stored, version)
 
     def counts(self) -> DataFrame:
         """``edgeId, target, n``: rows of each hyperedge by class, those of nodes without one under null."""
@@ -133,4 +125,5 @@ class ClassModel:
             "memberships": fresh.select(NODE, EDGE),
             "labels": heard.select(NODE, TARGET, "age"),
         }
-        return self._write(self.spark, self.name, self.version + 1, tables)
+        self.stored.write(self.version + 1, tables)
+        return ClassModel(self.stored, self.version + 1)

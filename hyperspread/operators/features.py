@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyperspread.operators.multiclass import hot_edges_of
+from hyperspread.operators.multiclass import Degrees, fan_out_hot_keys, hot_edges_of
 from hyperspread.operators.skew import join_splitting_hot
 from hyperspread.schema import EDGE, NODE
+from hyperspread.session import cut_lineage
 
 
 def spread_features(incidence: DataFrame, features: DataFrame, width: int = 16) -> DataFrame:
@@ -27,3 +28,19 @@ def spread_features(incidence: DataFrame, features: DataFrame, width: int = 16)
     spread = join_splitting_hot(without, edges, EDGE, hot_edges_of(without), spread_by=NODE).groupBy(NODE).agg(*means)
     spread = spread.select(NODE, F.lit(False).alias("own"), F.array(*positions).alias("features"))
     return stored.select(NODE, F.lit(True).alias("own"), "features").unionByName(spread)
+
+
+def spread_sparse_features(incidence: DataFrame, features: DataFrame) -> DataFrame:
+    """``nodeId, position, value``: sparse vectors averaged over hyperedges, then over each node's hyperedges.
+
+    ``features(nodeId, position, value)`` has a row for each value other than 0, so that vectors may be of any width.
+    Absent positions count as 0, and so do nodes without any. Repeated memberships count; only values other than 0 return.
+    """
+    degrees, values = Degrees.stored(incidence), features.select(NODE, "position", "value")
+    for key, other, rows, count in ((NODE, EDGE, degrees.edges, "edge_degree"), (EDGE, NODE, degrees.nodes, "node_degree")):
+        values = cut_lineage(values, "sparse-features")
+        hot = fan_out_hot_keys(incidence, values, key, degrees)
+        sums = join_splitting_hot(incidence.select(NODE, EDGE), values, key, hot, spread_by=other)
+        sums = sums.groupBy(other, "position").agg(F.sum("value").alias("value"))
+        values = sums.join(rows, other).select(other, "position", (F.col("value") / F.col(count)).alias("value")).where("value <> 0")
+    return values

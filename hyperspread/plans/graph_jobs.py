@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hyperspread.degree_tables import DegreeTables
+from hyperspread.functions.ranking import rounded
 from hyperspread.operators import builders as bd
 from hyperspread.operators import degrees as dg
+from hyperspread.operators.features import spread_sparse_features
 from hyperspread.operators.multiclass import arrival_memberships
 from hyperspread.operators.splits import labelled_splits, parse_split_lines
 from hyperspread.operators.validate import count_unknown
@@ -14,6 +17,7 @@ from hyperspread.plans.sql_common import SPLIT_CTES
 from hyperspread.schema import EDGE, NODE
 from hyperspread.session import work_root
 from hyperspread.sources import read_table
+from hyperspread.sources.versions import content_name
 
 SPLIT_TABLE_SQL = "WITH" + SPLIT_CTES + "\nSELECT nodeId, split FROM split_table"
 
@@ -198,3 +202,29 @@ def merge_memberships(spark: SparkSession, table: str, arrivals: DataFrame) -> D
     fresh.select(NODE, EDGE).write.mode("append").parquet(table)
     return spark.read.parquet(table)
 
+
+
+def recommend_citations(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """``nodeId, rank, citedId, score``: the ``k`` papers that each paper's fellows in author and paper lists cite most.
+
+    What a paper cites is a sparse vector with a position for each cited paper. The vectors are averaged over shared
+    lists; the highest positions that the paper doesn't cite itself are suggested.
+    """
+    cited = read_table(spark, tables, "links").select(F.col("src").alias(NODE), F.col("dst").alias("position")).distinct()
+    lists = bd.edges_from_lists(read_table(spark, tables, "cite_lists"), numbered=False)
+    shared = lists.where(F.col(NODE).isNotNull()).select(NODE, F.col("owner").alias(EDGE))
+    scores = spread_sparse_features(shared, cited.withColumn("value", F.lit(1.0)))
+    new = scores.where(F.col("position") != F.col(NODE)).join(cited, [NODE, "position"], "left_anti")
+    order = Window.partitionBy(NODE).orderBy(F.desc(rounded("value")), "position")
+    ranked = new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(NODE, "rank", F.col("position").alias("citedId"), F.col("value").alias("score"))
+
+
+def refresh_degree_tables(spark: SparkSession, tables: str, name: str | None = None) -> DataFrame:
+    """``kind, id, degree, added`` of all nodes and hyperedges, once the arrivals are merged into the stored tables.
+
+    The tables are stored under ``name``; unless given, it stands for the tables' content. A rerun adds nothing.
+    """
+    memberships, arrivals = read_table(spark, tables, "memberships"), read_table(spark, tables, "arrivals")
+    stored = DegreeTables.open(spark, name or content_name("degrees", memberships, arrivals), memberships).merge(arrivals)
+    return stored.degrees("node").select(F.lit("node").alias("kind"), "*").union(stored.degrees("edge").select(F.lit("edge").alias("kind"), "*"))

@@ -88,7 +88,7 @@ def test_nodes_that_had_rows_before_move_to_their_class(spark, seeds, name):
 
 
 def test_a_model_has_to_be_there(spark):
-    assert not ClassModel.stored(spark, "never-made")
+    assert not ClassModel.exists(spark, "never-made")
     with pytest.raises(ValueError, match="no class model"):
         ClassModel.load(spark, "never-made")
 
