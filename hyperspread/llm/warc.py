@@ -9,6 +9,7 @@ others as they are, and replicas may divide their records into files differently
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,7 +22,8 @@ RECORDS_PER_FILE = 1_024
 CHILDREN = 16
 LEVELS = 4  # the top hashes cover 16^3 ids each
 BREAK = "\r\n\r\n"
-_VERSION = b"WARC/1.1\r\n"
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_NEXT = re.compile(rb"\r\n\r\n(?=WARC/1\.[01]\r\n)")
 
 
 def record_text(page_id: Column, url: Column, html: Column, date: str) -> Column:
@@ -49,8 +51,8 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z
 
 
 def write_records(records: DataFrame, path: str) -> None:
-    """Write an archive of ``records(value)``, the text of each without its closing line breaks."""
-    records.write.option("lineSep", BREAK).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    """Write a gzip-compressed archive of ``records(value)``, the text of each without its closing line breaks."""
+    records.write.option("compression", "gzip").option("lineSep", BREAK).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def _whole_number(digits: bytes) -> int | None:
@@ -58,20 +60,38 @@ def _whole_number(digits: bytes) -> int | None:
     return number if number is not None and -(1 << 63) <= number < 1 << 63 else None
 
 
+def _unpacked(data: bytes) -> bytes:
+    """The content of a file that may be compressed, in one piece or record by record; up to where it is damaged."""
+    parts = []
+    while data.startswith(b"\x1f\x8b"):
+        member = zlib.decompressobj(wbits=31)
+        try:
+            for lo in range(0, len(data), 1 << 16):
+                parts.append(member.decompress(data[lo : lo + (1 << 16)]))
+                if member.eof:
+                    break
+        except zlib.error:
+            break
+        if not member.eof:
+            break
+        data = member.unused_data + data[lo + (1 << 16) :]
+    return b"".join(parts) if parts else data
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
-            data = content.as_buffer().to_pybytes()
+            data = _unpacked(content.as_buffer().to_pybytes())
             rows, at = [], 0
             while at < len(data):
                 body = data.find(b"\r\n\r\n", at) + 4
                 head = dict(line.split(b": ", 1) for line in data[at:body].split(b"\r\n")[1:] if b": " in line)
                 length = _whole_number(head.get(b"Content-Length", b""))
                 end = -1 if length is None or length < 0 or body < 4 else body + length + 4
-                closed = data[max(end - 4, 0) : max(end, 0)] == b"\r\n\r\n" and (end == len(data) or data.startswith(_VERSION, end))
-                if not data.startswith(_VERSION, at) or not closed:
-                    end = data.find(b"\r\n\r\n" + _VERSION, at + 1)  # unreadable: up to the next record
-                    end = len(data) if end < 0 else end + 4
+                closed = data[max(end - 4, 0) : max(end, 0)] == b"\r\n\r\n" and (end == len(data) or _VERSION.match(data, end))
+                if not _VERSION.match(data, at) or not closed:
+                    following = _NEXT.search(data, at + 1)  # unreadable: up to the next record
+                    end = following.end() if following else len(data)
                 name = head.get(b"WARC-Record-ID", b"").removeprefix(b"<urn:page:").removesuffix(b">")
                 rows.append((path.rsplit("/", 1)[-1], len(rows), at, _whole_number(name), data[at:end]))
                 at = end
@@ -82,7 +102,11 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of an archive: file, number in it, byte offset, page_id and the record's bytes."""
+    """Every record of an archive: file, number in it, byte offset, page_id and the record's bytes.
+
+    Files of WARC 1.0 and 1.1 are read, compressed with gzip or not; offsets count uncompressed bytes. Of a damaged
+    compressed file, the records before the damage are read.
+    """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_parse, "file string, number long, offset long, page_id long, record binary")
 

@@ -1,5 +1,6 @@
 """Chat windows, near-duplicate vectors and archive audits against direct results on made-up rows."""
 
+import gzip
 import hashlib
 import itertools
 import math
@@ -99,3 +100,18 @@ def test_audit_of_a_replica_read_back_finds_only_its_damage(spark, scratch):
     write_records(spark.createDataFrame(texts, "value string").coalesce(2), f"{scratch}/replica")
     found = audit(hash_tree(records), hash_tree(read_archive(spark, f"{scratch}/replica"))).collect()
     assert sorted((r.page_id, r.problem) for r in found) == [(10, "missing"), *((i, "changed") for i in damage)]
+
+
+@pytest.mark.parametrize("by_record", [True, False])
+def test_archives_of_others_are_read(spark, scratch, by_record):
+    # Invented records of the older version, compressed one by one as crawlers do, or as a whole.
+    texts = [f"WARC/1.0\r\nWARC-Record-ID: <urn:page:{i}>\r\nContent-Length: {i}\r\n\r\n{'x' * i}\r\n\r\n".encode() for i in range(200)]
+    os.makedirs(f"{scratch}/archive")
+    packed = b"".join(map(gzip.compress, texts)) if by_record else gzip.compress(b"".join(texts))
+    with open(f"{scratch}/archive/a.warc.gz", "wb") as file:
+        file.write(packed)
+    found = sorted((r.offset, r.page_id, bytes(r.record)) for r in read_archive(spark, f"{scratch}/archive").collect())
+    assert [(i, r) for _, i, r in found] == list(enumerate(texts)) and found[-1][0] == sum(map(len, texts[:-1]))
+    with open(f"{scratch}/archive/a.warc.gz", "wb") as file:
+        file.write(packed[: len(packed) * 2 // 3])
+    assert 0 < read_archive(spark, f"{scratch}/archive").count() < 200
