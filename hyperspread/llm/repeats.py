@@ -130,13 +130,20 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     words, joined by one blank. Null, empty and shorter texts lose nothing; a repeated row repeats its whole
     text. Input columns named like the added ones are replaced. ``window`` may be up to 70 words.
     """
-    added = ["n_words", "n_removed", "kept_text", "key", "marks"]
+    if not 1 <= window <= 70:
+        raise ValueError("window must be from 1 to 70 words")
+    added = ["n_words", "n_removed", "kept_text"]
     documents = documents.drop(*added)
-    keyed = documents.select("text", F.xxhash64("doc_id", "text").alias("key"))
+    given = documents.columns
+    # Other columns travel under names that none of the steps uses.
+    documents = documents.toDF(*[c if c in ("doc_id", "text") else f"_{i}" for i, c in enumerate(given)])
+    rows = documents.withColumn("key", F.xxhash64("doc_id", "text"))
+    keyed = rows.select("text", "key")
     repeated = keyed.mapInArrow(_indexer(window, False), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
     places = keyed.mapInArrow(_indexer(window, True), "anchor long, key long")
     lists = places.join(repeated, "anchor", "left_semi").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-    factors = keyed.join(lists, "key").mapInArrow(_factorer(window), "key long, begin int, factor long, windows array<long>")
+    # Whole rows are joined here, as at the end, so that one shuffle of the texts serves both.
+    factors = rows.join(lists, "key").mapInArrow(_factorer(window), "key long, begin int, factor long, windows array<long>")
     # Used twice below, so texts are parsed twice from one shuffle: that takes less disk than storing all windows.
 
     # The filter drops nothing. Spark adds it to some uses of ``distinct`` only, and shuffles those that differ again.
@@ -149,6 +156,7 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     marks = factors.select("key", "begin", "factor").join(masks, "factor").groupBy("key")
     marks = marks.agg(F.collect_set(F.struct("begin", "mask")).alias("marks"))
 
-    rows = documents.withColumn("key", F.xxhash64("doc_id", "text")).join(marks, "key", "left").drop("key")
+    rows = rows.join(marks, "key", "left").drop("key")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields)
-    return rows.mapInArrow(_remover(window), f"{fields}, n_words long, n_removed long, kept_text string")
+    cut = rows.mapInArrow(_remover(window), f"{fields}, n_words long, n_removed long, kept_text string")
+    return cut.select(*[F.col(n).alias(c) for n, c in zip(documents.columns, given)], *added)
