@@ -13,6 +13,8 @@ that attaches r(e) back to the rows splits hot hyperedges (see ``skew``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from hyperspread.session import cut_lineage
 
 VALUE = "value"
 
+log = logging.getLogger(__name__)
+
 
 def prepare_masked(incidence: DataFrame, signals: DataFrame) -> DataFrame:
     """Incidence rows joined to node signals, masked to the training set.
@@ -156,6 +160,40 @@ def spread_until_converged(
     return values.select(NODE, VALUE, F.lit(run).cast("int").alias("layers"))
 
 
+def spread_changes(prepared: DataFrame, alpha: float = 0.5, tolerance: float = 1e-6, max_layers: int = 50) -> DataFrame:
+    """As :func:`spread_until_converged`, but in each layer only nodes whose value has moved send anything.
+
+    A node remembers the value that it sent last. It sends the difference once that exceeds ``tolerance`` /
+    ``max_layers``, so all that is never sent adds up to less than ``tolerance``. Nodes with value 0 send nothing at first,
+    and in late layers most are at rest. Returns ``nodeId, value, layers``.
+    """
+    state = SpreadingState(prepared)
+    live = cut_lineage(prepared.where(F.col(PROP).isNotNull()).select(NODE, EDGE), "live-rows")
+    edges = cut_lineage(live.groupBy(EDGE).agg(F.count(F.lit(1)).alias("_rows")), "edge-rows")
+    zero = F.lit(0.0)
+    values = state.start.join(live.groupBy(NODE).agg(F.count(F.lit(1)).alias("_rows")), NODE, "left")
+    values = cut_lineage(values.select(NODE, VALUE, "_rows", zero.alias("_sent"), zero.alias("_mean"), zero.alias("_change")), "values")
+    moved = F.abs(F.col(VALUE) - F.col("_sent")) > tolerance / max_layers
+    run = 0
+    for run in range(1, max_layers + 1):
+        sent = values.where(moved).select(NODE, (F.col(VALUE) - F.col("_sent")).alias("_d"))
+        edge_moves = live.join(sent, NODE).groupBy(EDGE).agg(F.sum("_d").alias("_d")).join(edges, EDGE)
+        edge_moves = edge_moves.select(EDGE, (F.col("_d") / F.col("_rows")).alias("_d"))
+        moves = join_splitting_hot(live, edge_moves, EDGE, state.hot, spread_by=NODE).groupBy(NODE).agg(F.sum("_d").alias("_d"))
+        mean = F.col("_mean") + F.coalesce(F.col("_d") / F.col("_rows"), zero)
+        new = F.lit(1.0 - alpha) * F.col(VALUE) + F.lit(float(alpha)) * mean
+        values = values.join(moves, NODE, "left").select(
+            NODE, new.alias(VALUE), "_rows", F.when(moved, F.col(VALUE)).otherwise(F.col("_sent")).alias("_sent"),
+            mean.alias("_mean"), F.abs(new - F.col(VALUE)).alias("_change"),
+        )
+        values = cut_lineage(values, "values")
+        change, ahead = values.agg(F.max("_change"), F.count_if(moved)).first()
+        log.debug("layer %d: largest change %s, %d nodes will send theirs", run, change, ahead)
+        if change is None or change < tolerance:
+            break
+    return values.select(NODE, VALUE, F.lit(run).cast("int").alias("layers"))
+
+
 def explain_nodes(prepared: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per chosen node and hyperedge: ``multiplicity, edge_members, edgeProperty, contribution``.
 
@@ -167,7 +205,9 @@ def explain_nodes(prepared: DataFrame, nodes: DataFrame) -> DataFrame:
     scores = edge_scores(prepared)
     chosen = prepared.select(NODE, EDGE).join(nodes.select(NODE).distinct(), NODE, "left_semi")
     pairs = chosen.groupBy(NODE, EDGE).agg(F.count(F.lit(1)).alias("multiplicity"))
-    scored = pairs.join(scores.select(EDGE, EDGE_PROP, F.col("n_rows").alias("edge_members")), EDGE)
+    hot = hot_edges(pairs.groupBy(EDGE).agg(F.count(F.lit(1)).alias("n_rows")))
+    scores = scores.select(EDGE, EDGE_PROP, F.col("n_rows").alias("edge_members"))
+    scored = join_splitting_hot(pairs, scores, EDGE, hot, spread_by=NODE)
     totals = scored.groupBy(NODE).agg(
         F.sum(F.when(F.col(EDGE_PROP).isNotNull(), F.col("multiplicity"))).alias("_k")
     )

@@ -112,3 +112,17 @@ def test_converges_and_reports_layers(spark):
     out = bn.spread_until_converged(bn.prepare_masked(rows, signal), alpha=0.5, tolerance=1e-6, max_layers=50)
     layers = {r["layers"] for r in out.collect()}
     assert len(layers) == 1 and 1 <= layers.pop() <= 50
+
+
+def test_sending_only_changes_reaches_the_same_values(spark, caplog):
+    rng = random.Random(5)
+    # Made-up values; some unknown.
+    values = {v: rng.choice([None, 0.0, 0.0, 0.0, 1.0]) for v in range(40)}
+    rows = [(v, e, values[v]) for v, e in ((rng.randrange(40), rng.choice([0, *range(20)])) for _ in range(100))]
+    prepared = spark.createDataFrame(rows, "nodeId long, edgeId long, nodeProperty double")
+    with caplog.at_level("DEBUG", logger=bn.__name__):
+        found = {r.nodeId: r.value for r in bn.spread_changes(prepared, tolerance=1e-3).collect()}
+    want = {r.nodeId: r.value for r in bn.spread_until_converged(prepared, tolerance=1e-3).collect()}
+    assert found.keys() == want.keys() and all(close(found[v], x, 1e-3) for v, x in want.items())
+    sent = [r.args[2] for r in caplog.records if r.name == bn.__name__]
+    assert sent[-1] < max(sent) <= len(want)
