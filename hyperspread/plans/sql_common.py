@@ -20,38 +20,3 @@ seeds AS (
     FROM split_table s JOIN node_labels l ON s.nodeId = l.nodeId
     WHERE s.split = 'train' AND NOT isnan(CAST(CAST(l.label AS VARCHAR) AS DOUBLE))
 )"""
-
-
-def one_layer_ctes(incidence: str) -> str:
-    """Sparse one-layer class scores over the incidence relation ``incidence`` (nodeId, edgeId)."""
-    return f"""
-inc AS ({incidence}),
-edge_deg AS (SELECT edgeId, count(*) AS d FROM inc GROUP BY edgeId),
-node_deg AS (SELECT nodeId, count(*) AS d FROM inc GROUP BY nodeId),
-edge_cls AS (
-    SELECT i.edgeId, s.target, count(*) AS c FROM inc i JOIN seeds s ON i.nodeId = s.nodeId GROUP BY i.edgeId, s.target
-),
-edge_scores AS (
-    SELECT c.edgeId, c.target, c.c / d.d AS edge_score FROM edge_cls c JOIN edge_deg d ON c.edgeId = d.edgeId
-),
-node_sums AS (
-    SELECT i.nodeId, e.target, sum(e.edge_score) AS s FROM inc i JOIN edge_scores e ON i.edgeId = e.edgeId
-    GROUP BY i.nodeId, e.target
-),
-node_scores AS (
-    SELECT n.nodeId, n.target, n.s / d.d AS node_score FROM node_sums n JOIN node_deg d ON n.nodeId = d.nodeId
-),
-ranked AS (
-    SELECT nodeId, target, node_score,
-           row_number() OVER (PARTITION BY nodeId ORDER BY round(node_score, 9) DESC, target ASC) AS rank
-    FROM node_scores
-),
-winners AS (SELECT nodeId, target, node_score FROM ranked WHERE rank = 1)"""
-
-
-ACCURACY_SELECT = """
-SELECT l.split,
-       avg(CASE WHEN w.target IS NOT NULL AND CAST(w.target AS DOUBLE) = l.label THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy,
-       count(*) AS n
-FROM labelled l LEFT JOIN winners w ON l.nodeId = w.nodeId
-GROUP BY l.split"""

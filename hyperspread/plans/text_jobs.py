@@ -9,7 +9,6 @@ from hyperspread.functions.text import clean_name
 from hyperspread.operators import builders as bd
 from hyperspread.operators import multiclass as mc
 from hyperspread.operators import subwords as sw
-from hyperspread.plans.sql_common import one_layer_ctes
 from hyperspread.schema import EDGE, NODE, TARGET
 from hyperspread.sources import read_table
 
@@ -93,24 +92,6 @@ def text_hypergraph(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return kept.select(F.col("textId").alias(NODE), F.col("token").alias(EDGE))
 
 
-SENTIMENT_SPREAD_ACCURACY_SQL = (
-    "WITH"
-    + TEXT_CTES
-    + """,
-classes AS (SELECT n.textId AS nodeId, n.train_set, i.label_index FROM names n JOIN idx i ON n.label = i.label),
-seeds AS (SELECT nodeId, label_index AS target FROM classes WHERE train_set),"""
-    + one_layer_ctes(
-        "SELECT textId AS nodeId, token AS edgeId FROM toks WHERE token IN (SELECT token FROM vocab)"
-    )
-    + """
-SELECT c.train_set,
-       avg(CASE WHEN w.target IS NOT NULL AND w.target = c.label_index THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy,
-       count(*) AS n
-FROM classes c LEFT JOIN winners w ON c.nodeId = w.nodeId
-GROUP BY c.train_set"""
-)
-
-
 def _sentiment_accuracy(texts: DataFrame, incidence: DataFrame) -> DataFrame:
     """``train_set, accuracy, n`` of one-layer class spreading from training texts over ``incidence``."""
     index = bd.label_index(texts, "sentiment")
@@ -129,6 +110,7 @@ def sentiment_spread_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     texts = _texts(spark, tables)
     return _sentiment_accuracy(texts, text_hypergraph(texts, training_vocabulary(texts, 1000)))
 
+
 def subword_vocabulary(spark: SparkSession, tables: str, size: int = 1000) -> DataFrame:
     """Learn ``size`` subword pieces from the training texts and encode every text into piece ids.
 

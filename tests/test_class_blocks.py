@@ -3,13 +3,12 @@
 import math
 import os
 import random
-from collections import defaultdict
 
 import pytest
 
 from hyperspread.operators.class_blocks import ClassBlocks
 from hyperspread.plans import multiclass_jobs
-from tests.helpers import incidence
+from tests.helpers import incidence, plain_layer, plain_ranking
 
 
 def made_up_rows(n=120):
@@ -17,21 +16,9 @@ def made_up_rows(n=120):
     return [(rng.randrange(30), rng.choice([0, 0, *range(12)])) for _ in range(n)]
 
 
-def plain_layer(rows, scores):
-    """Node to hyperedge to node means of ``scores[node][class]``; repeats count."""
-    for key in (1, 0):
-        sums, counts = defaultdict(lambda: defaultdict(float)), defaultdict(int)
-        for row in rows:
-            counts[row[key]] += 1
-            for c, s in scores.get(row[1 - key], {}).items():
-                sums[row[key]][c] += s
-        scores = {k: {c: s / counts[k] for c, s in cells.items()} for k, cells in sums.items()}
-    return scores
-
-
 def plain_winners(scores):
-    best = {v: min((-round(s, 9), c) for c, s in cells.items() if s > 0) for v, cells in scores.items() if any(cells.values())}
-    return {v: (c, scores[v][c]) for v, (_, c) in best.items()}
+    best = {v: plain_ranking(cells) for v, cells in scores.items()}
+    return {v: (ranked[0], scores[v][ranked[0]]) for v, ranked in best.items() if ranked}
 
 
 @pytest.mark.parametrize("width", [1, 3, 50])
