@@ -145,6 +145,11 @@ def spread_until_converged(spark: SparkSession, tables: str) -> DataFrame:
     return bn.spread_until_converged(_prepared(spark, tables), alpha=0.5, tolerance=1e-6, max_layers=50)
 
 
+def spread_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """As spread_until_converged, within its tolerance, with only those papers sending values whose value has moved."""
+    return bn.spread_changes(_prepared(spark, tables))
+
+
 EXPLAIN_NODES_SQL = (
     "WITH"
     + PREPARED_CTE
