@@ -21,10 +21,11 @@ def plain_winners(scores):
     return {v: (ranked[0], scores[v][ranked[0]]) for v, ranked in best.items() if ranked}
 
 
-@pytest.mark.parametrize("width", [1, 3, 50])
-def test_blocks_of_any_width_equal_plain_layers(spark, width):
+@pytest.mark.parametrize("width, weighted", [(1, False), (3, True), (50, False)])
+def test_blocks_of_any_width_equal_plain_layers(spark, width, weighted):
     rows, seeds = made_up_rows(), {v: (v * 5) % 11 for v in range(0, 30, 3)}
-    blocks = ClassBlocks.of(incidence(spark, rows), width)
+    blocks = ClassBlocks.of(incidence(spark, rows), width, weighted)
+    assert blocks.incidence.count() == len(set(rows) if weighted else rows) and len(set(rows)) < len(rows)
     found = blocks.first(spark.createDataFrame(list(seeds.items()), "nodeId long, target int"))
     want = {v: {c: 1.0} for v, c in seeds.items()}
     for _ in range(3):
