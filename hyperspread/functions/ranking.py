@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyperspread.session import cut_lineage
@@ -33,8 +35,8 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", base: in
     ``order`` must be a total order (end it with a unique key) so positions are
     well defined. The rows are range-partitioned and sorted in parallel; each row
     takes its position inside its partition plus the row count of all earlier
-    partitions. Those counts are one row per partition, so they are broadcast and
-    no single task sees all rows. The sorted rows are
+    partitions. Only one count per partition reaches the driver, so nothing
+    unbounded is collected and no single task sees all rows. The sorted rows are
     checkpointed first, so the counts and the positions come from the same data.
     """
     spark = df.sparkSession
@@ -47,10 +49,11 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", base: in
         .withColumn("_gr_id", F.monotonically_increasing_id())
     )
     placed = cut_lineage(placed)
-    before = Window.orderBy("_gr_part").rowsBetween(Window.unboundedPreceding, -1)  # one row a partition
-    counts = placed.groupBy("_gr_part").agg(F.count("*").alias("_gr_n"))
-    offsets = counts.select("_gr_part", F.coalesce(F.sum("_gr_n").over(before), F.lit(0)).alias("_gr_before"))
+    counts = {r["_gr_part"]: r["_gr_n"] for r in placed.groupBy("_gr_part").agg(F.count("*").alias("_gr_n")).collect()}
+    sums = accumulate((counts.get(part, 0) for part in range(max(counts, default=0))), initial=0)
+    # One constant array, in which a row finds its partition's offset at once; a join would hide the table's size from the planner.
+    offsets = F.split(F.lit(",".join(map(str, sums))), ",").cast("array<long>")
     # monotonically_increasing_id keeps the partition index in the upper 31 bits
     # and the row number inside the partition in the lower 33 bits.
     within = F.col("_gr_id") - F.shiftleft(F.col("_gr_part").cast("long"), 33)
-    return placed.join(F.broadcast(offsets), "_gr_part").select(*cols, (F.col("_gr_before") + within + F.lit(base)).alias(name))
+    return placed.select(*cols, (F.get(offsets, F.col("_gr_part")) + within + F.lit(base)).alias(name))
