@@ -29,7 +29,7 @@ def tokenizer_path(name: str = TOKENIZER) -> str:
 
 
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's score by a word-pair model of all the others."""
+    """Every document's score by a three-word model of all the others."""
     return score_documents(read_table(spark, folder, "documents"))
 
 

@@ -1,13 +1,16 @@
-"""Scoring documents with a word-pair language model of the whole corpus, backing off to single words.
+"""Scoring documents with a three-word language model of all other documents, backing off to shorter sequences.
 
-Every word and every pair has its own count. A pair scores its count over its first word's count. A pair
-that no other text has scores 0.4 times its second word's share of all words. A document's own pairs are
-left out of the counts it is scored with.
+A word scores its count after the two words before it, over the count of those two. If no other text has the
+three words, it scores 0.4 times the same for one word before it, and if none has the two, 0.16 times its share
+of all words. Every count leaves out what the scored document itself has.
 
-Counts are kept in tables partitioned by hash, where the documents' pairs meet them. The most frequent
-words have ranks, and every task knows their counts; pairs of two such words are partitioned by pair. Any
-other word is counted in the partition of its hash, to which all pairs with it are sent. Pairs of the very
-frequent words would fill single partitions; these are few, so their counts go to every task instead.
+Each word of a text is sent once, with its two neighbours, to the partition of its hash. There the rows of a
+word give its count, those of all its pairs and those of all three-word sequences around it: a count table for
+each length, which the documents' sequences meet where they are counted. The scores go back to the block of
+texts they came from and are added up.
+
+Frequent sequences would fill single partitions. The counts of all that hold more than a set share of the corpus
+are known to every task (their number is bounded by that share), and their rows are spread by longer sequences.
 """
 
 from __future__ import annotations
@@ -17,246 +20,315 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyperspread.llm.words import Block, blocks, mixed, sorted_by_text
+from hyperspread.llm.words import Block, blocks, mixed
+from hyperspread.session import cut_lineage
 
-# How many words have ranks, which take 16 bits; UNRANKED stands for all others. Scores don't depend on it.
-RANKED = UNRANKED = 65_535
-# Pairs of words that are both among the first HEAD are counted in one small table. Any other pair has a
-# word of a higher rank in it, and so at most 1 / HEAD of all pairs.
-HEAD = 256
 BACKOFF = 0.4
-# Documents' pairs are dealt out so that a partition gets about this many.
-PARTITION_PAIRS = 4_000_000
-# What an unranked word's partition is told: the word is the first of a pair or the second, and the other word is
-# ranked or not; or the word starts a text.
-FIRST, FIRST_OF_UNRANKED, SECOND, SECOND_OF_UNRANKED, START = range(5)
+# A word that makes up at least one in RANKED of the corpus is sent as a short rank; others are sent as hashes. Scores don't
+# depend on it.
+RANKED = 1 << 21
+# Rows are dealt out so that a partition gets about this many; a sequence with a quarter of that counts as frequent.
+PARTITION_WORDS = 4_000_000
+BLOCK_BYTES = 8 << 20
+# Stands for the missing neighbour of a text's first or last word.
+NONE = np.uint64(0)
+UNRANKED = np.uint64(1 << 63)
+# Which scores a row is for: those that need all rows of a word and its left neighbour, or of a word and its right one.
+LEFT, RIGHT = 1, 2
+
+
+def _sequence(*words: np.ndarray) -> np.ndarray:
+    """A 64-bit code for each sequence of words (or of a text's number and words)."""
+    code = np.full(len(words[0]), len(words), np.uint64)
+    for word in words:
+        code = mixed(code * np.uint64(0x9E3779B97F4A7C15) + word)
+    return code
+
+
+def _sums(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each key, the sum of ``n`` over all equal keys."""
+    _, at = np.unique(keys, return_inverse=True)
+    return np.bincount(at, n).astype(np.int64)[at]
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """Hashes of the ranked words in ascending order, their ranks, counts by rank, and how many words there are in all."""
-
-    hashes: np.ndarray
-    ranks: np.ndarray
-    counts: np.ndarray
-    total: int
-
-    def of(self, codes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(codes), UNRANKED)
-        at = np.minimum(np.searchsorted(self.hashes, codes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == codes, self.ranks[at], UNRANKED)
+class Counts:
+    """Some codes in ascending order, each with a number above 0."""
 
-    def log_share(self, count: np.ndarray) -> np.ndarray:
-        return np.log(np.maximum(count, 1) / max(self.total, 1))
+    codes: np.ndarray
+    numbers: np.ndarray
 
+    @staticmethod
+    def of_rows(codes: np.ndarray, numbers: np.ndarray) -> Counts:
+        order = np.argsort(codes)
+        return Counts(codes[order], numbers[order])
 
-def _word_counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, block_bytes=1 << 22):
-        words, n = np.unique(block.word_codes(), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n, pa.int64())], names=["word", "n"])
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        """The number of each code, 0 for those that are not listed."""
+        if not len(self.codes):
+            return np.zeros(len(codes), np.int64)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, self.numbers[at], 0)
 
 
-def count_words(documents: DataFrame, size: int = RANKED) -> Vocabulary:
-    """The ``size`` most frequent words of ``documents(text)`` with their counts over all of them."""
-    counts = documents.select("text").mapInArrow(_word_counter, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).persist()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    top = counts.orderBy(F.desc("n"), "word").limit(size).toArrow()
-    counts.unpersist()
-    words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.argsort(words)
-    return Vocabulary(words[order], order, n, total)
+def _names(block: Block, ranks: Counts) -> np.ndarray:
+    codes = block.word_codes()
+    rank = ranks.of(codes).astype(np.uint64)
+    return np.where(rank > 0, rank, codes | UNRANKED)
 
 
-def _pairs(block: Block, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, pair (first word's rank * 2^16 + second's) and count of each distinct pair of ranked words of each text."""
-    start = block.window_starts(2)
-    start = start[(rank[start] != UNRANKED) & (rank[start + 1] != UNRANKED)]
-    rank = rank.astype(np.uint64)
-    key = (block.row[start].astype(np.uint64) << np.uint64(32)) | (rank[start] << np.uint64(16)) | rank[start + 1]
-    key, n = np.unique(key, return_counts=True)
-    return (key >> np.uint64(32)).astype(np.int64), (key & np.uint64(0xFFFFFFFF)).astype(np.uint32), n
+def _counted(codes: np.ndarray) -> pa.RecordBatch:
+    found, n = np.unique(codes, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], names=["code", "n"])
 
 
-def _pair_codes(word: np.ndarray, other: np.ndarray, role: np.ndarray) -> np.ndarray:
-    return mixed(word + mixed(other + (role.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)))
+def _word_counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, block_bytes=BLOCK_BYTES):
+        yield _counted(block.word_codes())
 
 
-def _unranked(block: Block, codes: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, unranked word, the pair's other word (its rank if it has one), role and count, distinct in each text.
+def _sequence_counter(size: int, ranks: Counts, frequent: Counts) -> Callable:
+    """Counts the sequences of ``size`` words whose two shorter parts are both frequent."""
 
-    A pair of two unranked words is listed for both of them.
-    """
-    rare = rank == UNRANKED
-    start = block.window_starts(2)
-    first, second = start[rare[start]], start[rare[start + 1]]
-    begin = block.first[np.flatnonzero(block.counts)]
-    begin = begin[rare[begin]]
-    at = np.concatenate([first, second + 1, begin])
-    names = np.where(rare, codes, rank.astype(np.uint64))
-    other = np.concatenate([names[first + 1], names[second], np.zeros(len(begin), np.uint64)])
-    role = np.concatenate([FIRST + rare[first + 1], SECOND + rare[second], np.full(len(begin), START)]).astype(np.uint8)
-    pair = _pair_codes(codes[at], other, role)
-    order = sorted_by_text(block.row[at], pair)
-    row, pair = block.row[at][order], pair[order]
-    new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (pair[1:] != pair[:-1]))[: len(row)])
-    one = order[new]
-    return row[new], codes[at][one], other[one], role[one], np.diff(np.append(new, len(row)))
-
-
-def _in_head(pair: np.ndarray) -> np.ndarray:
-    return ((pair >> 16) < HEAD) & ((pair & 0xFFFF) < HEAD)
-
-
-def _head_counter(vocabulary: Vocabulary) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((HEAD, HEAD), np.int64)
-        for block in blocks(batches):
-            rank = vocabulary.of(block.word_codes())
-            start = block.window_starts(2)
-            first, second = rank[start], rank[start + 1]
-            both = (first < HEAD) & (second < HEAD)
-            total += np.bincount(first[both] * HEAD + second[both], minlength=HEAD * HEAD).reshape(HEAD, HEAD)
-        first, second = np.nonzero(total)
-        pair = pa.array((first << 16) | second, pa.int64())
-        yield pa.RecordBatch.from_arrays([pair, pa.array(total[first, second], pa.int64())], names=["pair", "n"])
+        for block in blocks(batches, block_bytes=BLOCK_BYTES):
+            names, start = _names(block, ranks), block.window_starts(size)
+            for part in (0, 1):
+                start = start[frequent.of(_sequence(*(names[start + part + i] for i in range(size - 1)))) > 0]
+            yield _counted(_sequence(*(names[start + i] for i in range(size))))
 
     return run
 
 
-def pair_scores(own: np.ndarray, count: np.ndarray, first: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """The summed log score of a text's ``own`` occurrences of each pair, of ``count`` in the corpus.
-
-    ``first`` is the count of the pair's first word, ``share`` the logarithm of its second word's share of all words.
-    """
-    other = count - own
-    seen = np.log(np.maximum(other, 1)) - np.log(np.maximum(first - own, other).clip(1))
-    return own * np.where(other > 0, seen, np.log(BACKOFF) + share)
-
-
-def _totals(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """For each key, the sum of ``n`` over all equal keys."""
-    _, at = np.unique(keys, return_inverse=True)
-    return np.bincount(at, n).astype(np.int64)[at]
+def _fetched(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = counts.select("code", "n").toArrow()
+    return table["code"].to_numpy().view(np.uint64), table["n"].to_numpy()
 
 
-def _unranked_scores(word: np.ndarray, other: np.ndarray, role: np.ndarray, n: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """The part of the log score that each row of ``_unranked`` adds, given all rows with its word."""
-    # Each occurrence of a word is the second of one pair or starts a text.
-    own_word = _totals(word, np.where(role >= SECOND, n, 0))
-    count = _totals(_pair_codes(word, other, role), n)
-    ranked = (role == FIRST) | (role == SECOND)
-    other_word = np.ones(len(n), np.int64)
-    other_word[ranked] = vocabulary.counts[other[ranked].astype(np.int64)]
-    leads = role < SECOND
-    first, second = np.where(leads, own_word, other_word), np.where(leads, other_word, own_word)
-    scores = pair_scores(n, count, first, vocabulary.log_share(second))
-    # Of two unranked words, the first one's partition scores the pair if other texts have it, else the second one's.
-    scores[(role == FIRST_OF_UNRANKED) & (count == n)] = 0
-    scores[(role == SECOND_OF_UNRANKED) & (count > n)] = 0
-    return np.where(role == START, n * vocabulary.log_share(own_word), scores)
+def _added(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("code").agg(F.sum("n").alias("n"))
 
 
-PACKED = {"texts": "<i8", "scores": "<f8", "text": "<u4", "pair": "<u4", "word": "<u8", "other": "<u8", "role": "u1", "n": "<u4"}
+def frequent_sequences(texts: DataFrame, words: DataFrame, total: int, least: int, ranked: int) -> tuple[Counts, Counts]:
+    """Ranks of the words that have them, and the counts of all sequences of up to three words that occur ``least`` times.
 
-
-def _dealer(vocabulary: Vocabulary, head: np.ndarray, parts: int) -> Callable:
-    """For each block, its texts' pairs by hash partition, and in one row what can be scored at once."""
-    share = vocabulary.log_share(vocabulary.counts)
-
-    def dealt(ids: np.ndarray, part: np.ndarray, row: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        for p in np.flatnonzero(np.diff(cuts)):
-            own = order[cuts[p] : cuts[p + 1]]
-            present, text = np.unique(row[own], return_inverse=True)
-            yield {"part": p, "texts": ids[present], "text": text} | {name: c[own] for name, c in columns.items()}
+    At most ``total / least`` sequences of each length can do so, and at most ``ranked`` words have ranks, unless more are frequent.
+    """
+    codes, n = _fetched(words.where(F.col("n") >= min(least, max(total // ranked, 1))))
+    order = np.lexsort((codes, -n))
+    ranks = Counts.of_rows(codes[order], np.arange(1, len(codes) + 1))
+    often = np.flatnonzero(n[order] >= least)
+    found, numbers = [_sequence(often.astype(np.uint64) + np.uint64(1))], [n[order][often]]
+    for size in (2, 3):
+        shorter = Counts.of_rows(found[-1], numbers[-1])
+        counts = _added(texts.mapInArrow(_sequence_counter(size, ranks, shorter), "code long, n long"))
+        for kept, column in zip((found, numbers), _fetched(counts.where(F.col("n") >= least))):
+            kept.append(column)
+    return ranks, Counts.of_rows(np.concatenate(found), np.concatenate(numbers))
+
+
+@dataclass
+class Rows:
+    """Words of texts with their neighbours, distinct in each text, and how often the text has each of their sequences."""
+
+    text: np.ndarray
+    left: np.ndarray
+    word: np.ndarray
+    right: np.ndarray
+    n: np.ndarray
+    own_word: np.ndarray
+    own_left: np.ndarray  # the pair with the left neighbour
+    own_right: np.ndarray
+
+    def at(self, chosen: np.ndarray) -> Rows:
+        return Rows(*(column[chosen] for column in vars(self).values()))
+
+    def sequences(self) -> tuple[np.ndarray, ...]:
+        """Codes of the word, its pairs to the left and right, and all three."""
+        a, b, c = self.left, self.word, self.right
+        return _sequence(b), _sequence(a, b), _sequence(b, c), _sequence(a, b, c)
+
+    def scores(self, role: np.ndarray, counts: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The part of the log score that each row adds, and how many words score by their share of all words.
+
+        ``counts`` are those of ``sequences()`` in all texts. The number of all words is left out; see ``_summed``.
+        """
+        word, left, right, three = (c - own for c, own in zip(counts, (self.own_word, self.own_left, self.own_right, self.n)))
+        log = lambda count: np.log(np.maximum(count, 1))
+        has_left, has_right = self.left != NONE, self.right != NONE
+        by_three = has_left & has_right & (three > 0)
+        alone = (role & LEFT > 0) & ~(has_left & (left > 0))
+        score = np.where((role & LEFT > 0) & by_three, log(three) - log(left), 0)
+        score += np.where((role & RIGHT > 0) & has_right & ~by_three & (right > 0), np.log(BACKOFF) + log(right) - log(word), 0)
+        score += np.where(alone, 2 * np.log(BACKOFF) + log(word), 0)
+        return self.n * score, self.n * alone
+
+
+def _rows(block: Block, ranks: Counts) -> Rows:
+    names, text = _names(block, ranks), block.row.astype(np.uint64)
+    left, right = np.append(NONE, names[:-1])[: len(names)], np.append(names[1:], NONE)[: len(names)]
+    full = np.flatnonzero(block.counts)
+    left[block.first[full]] = right[block.first[full + 1] - 1] = NONE
+    _, at, n = np.unique(_sequence(text, left, names, right), return_index=True, return_counts=True)
+    order = np.argsort(at)
+    at, n = at[order], n[order]
+    text, left, word, right = text[at], left[at], names[at], right[at]
+    own = (_sums(_sequence(text, *words), n) for words in ((word,), (left, word), (word, right)))
+    return Rows(text.astype(np.int64), left, word, right, n, *own)
+
+
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """Columns of numbers, compressed byte position by byte position, since most numbers are small."""
+    raw = b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns)
+    sizes = np.array([len(raw), *(len(c) for c in columns)], np.uint32)
+    return sizes.tobytes() + pa.Codec("zstd").compress(raw, asbytes=True)
+
+
+def _unpacked(data: bytes, kinds: list[str]) -> list[np.ndarray]:
+    sizes = np.frombuffer(data, np.uint32, len(kinds) + 1)
+    raw = np.frombuffer(pa.Codec("zstd").decompress(data[sizes.nbytes :], int(sizes[0])), np.uint8)
+    columns, at = [], 0
+    for size, kind in zip(sizes[1:].tolist(), map(np.dtype, kinds)):
+        end = at + size * kind.itemsize
+        columns.append(np.ascontiguousarray(raw[at:end].reshape(kind.itemsize, size).T).view(kind).reshape(size))
+        at = end
+    return columns
+
+
+ROW_KINDS = ["u1", *["<u4"] * 8, "<u8"]
+SUM_KINDS = ["<u4", "<f8", "<u4"]
+# Sums of some texts of a block; one row of each block also has the sizes and ids of all its texts.
+SUMS = "block long, sums binary, sizes array<long>, ids array<long>"
+SUM_TYPES = {"block": pa.int64(), "sums": pa.binary(), "sizes": pa.list_(pa.int64()), "ids": pa.list_(pa.int64())}
+
+
+def _pack_rows(rows: Rows, role: np.ndarray) -> bytes:
+    words = np.stack([rows.left, rows.word, rows.right])
+    rare = words >= UNRANKED
+    short = np.where(rare, np.uint64(0xFFFFFFFF), words)
+    own = (rows.text, *short, rows.n, rows.own_word, rows.own_left, rows.own_right)
+    return _packed([role.astype(np.uint8), *(c.astype(np.uint32) for c in own), words[rare]])
+
+
+def _unpack_rows(data: bytes) -> tuple[np.ndarray, Rows]:
+    role, text, left, word, right, *own, hashes = _unpacked(data, ROW_KINDS)
+    words = np.stack([left, word, right]).astype(np.uint64)
+    words[words == 0xFFFFFFFF] = hashes
+    return role, Rows(text.astype(np.int64), *words, *(c.astype(np.int64) for c in own))
+
+
+def _pack_sums(text: np.ndarray, score: np.ndarray, alone: np.ndarray) -> bytes:
+    """Sums for each text that has any."""
+    present, at = np.unique(text, return_inverse=True)
+    return _packed([present.astype(np.uint32), np.bincount(at, score).astype(float), np.bincount(at, alone).astype(np.uint32)])
+
+
+def _dealer(ranks: Counts, frequent: Counts, parts: int) -> Callable:
+    """Deals a block's rows out by hash, and scores those at once whose counts are all known."""
+
+    def sent(rows: Rows) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Which rows go out, in which role, and the sequence that all rows in their partition must share."""
+        word, left, right, three = rows.sequences()
+        often, often_left, often_right, often_three = (frequent.of(c) > 0 for c in (word, left, right, three))
+        has_left, has_right = rows.left != NONE, rows.right != NONE
+        yield ~often, LEFT | RIGHT, word
+        yield often & has_left & ~(often_left & (~has_right | often_three)), LEFT, np.where(often_left, three, left)
+        yield often & has_right & ~(often_right & (~has_left | often_three)), RIGHT, np.where(often_right, three, right)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            codes = block.word_codes()
-            rank = vocabulary.of(codes)
-            ids = block.batch.column("key").to_numpy()
-            row, pair, n = _pairs(block, rank)
-            common = _in_head(pair)
-            c = pair[common]
-            at_once = pair_scores(n[common], head[c >> 16, c & 0xFFFF], vocabulary.counts[c >> 16], share[c & 0xFFFF])
-            scores = np.bincount(row[common], at_once, len(ids)).astype(float)
-            full = np.flatnonzero(block.counts)
-            full = full[rank[block.first[full]] != UNRANKED]
-            scores[full] += share[rank[block.first[full]]]
-            row, pair, n = row[~common], pair[~common], n[~common]
-            rows = [{"part": len(pair) % parts, "texts": ids, "scores": scores, "n": block.counts}]
-            rows += dealt(ids, (mixed(pair.astype(np.uint64)) % np.uint64(parts)).astype(np.int64), row, pair=pair, n=n)
-            row, word, other, role, n = _unranked(block, codes, rank)
-            rows += dealt(ids, (word % np.uint64(parts)).astype(np.int64), row, word=word, other=other, role=role, n=n)
-            packed = [pa.array([np.asarray(r[c], kind).tobytes() if c in r else None for r in rows], pa.binary()) for c, kind in PACKED.items()]
-            yield pa.RecordBatch.from_arrays([pa.array([r["part"] for r in rows], pa.int64()), *packed], names=["part", *PACKED])
+        for number, block in enumerate(blocks(batches, block_bytes=BLOCK_BYTES)):
+            name = (TaskContext.get().partitionId() << 32) + number
+            rows = _rows(block, ranks)
+            here = np.full(len(rows.n), LEFT | RIGHT)
+            chosen, roles, keys = [], [], []
+            for out, role, key in sent(rows):
+                here[out] &= ~role
+                chosen.append(np.flatnonzero(out))
+                roles.append(np.full(len(chosen[-1]), role))
+                keys.append(key[out])
+            known = np.flatnonzero(here)
+            done = rows.at(known)
+            score, alone = done.scores(here[known], tuple(frequent.of(c) for c in done.sequences()))
+            ids = block.batch.column("doc_id").to_pylist()
+            found = [(name % parts, None, name, _pack_sums(done.text, score, alone), block.counts.tolist(), ids)]
+
+            chosen, roles = np.concatenate(chosen), np.concatenate(roles)
+            part = (np.concatenate(keys) % np.uint64(parts)).astype(np.int64)
+            order = np.lexsort((chosen, part))
+            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            for p in np.flatnonzero(np.diff(cuts)).tolist():
+                own = order[cuts[p] : cuts[p + 1]]
+                found.append((p, _pack_rows(rows.at(chosen[own]), roles[own]), name, None, None, None))
+            types = {"part": pa.int64(), "rows": pa.binary(), **SUM_TYPES}
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types.values())], names=list(types))
 
     return run
 
 
-def _joiner(vocabulary: Vocabulary, parts: int) -> Callable:
+def _counter(frequent: Counts) -> Callable:
     def run(part: pa.Table) -> pa.Table:
-        """Count a partition's pairs over all texts, then score each text's share of them."""
-        read = lambda table, name: np.frombuffer(b"".join(table[name].to_pylist()), PACKED[name])
-        done, ranked, unranked = (part.filter(pc.is_valid(part[c])) for c in ("scores", "pair", "word"))
-        found = [(read(done, "texts"), read(done, "scores"), read(done, "n").astype(np.int64))]
-        for table in (ranked, unranked):
-            ids, n = read(table, "texts"), read(table, "n").astype(np.int64)
-            texts, sizes = (pc.binary_length(table[c]).to_numpy() for c in ("texts", "text"))
-            text = read(table, "text") + np.repeat(np.cumsum(texts // 8) - texts // 8, sizes // 4)
-            if table is ranked:
-                pair = read(table, "pair")
-                first, second = vocabulary.counts[pair >> 16], vocabulary.counts[pair & 0xFFFF]
-                scores = pair_scores(n, _totals(pair, n), first, vocabulary.log_share(second))
-            else:
-                scores = _unranked_scores(*(read(table, c) for c in ("word", "other", "role")), n, vocabulary)
-            found.append((ids, np.bincount(text, scores, len(ids)), np.zeros(len(ids), np.int64)))
-        ids, scores, sizes = (np.concatenate(c) for c in zip(*found, strict=True))
-        # Texts meet again by the hash of their key, packed as before: a row for each two partitions, not for each text.
-        home = ids % parts
-        order = np.argsort(home, kind="stable")
-        cuts = np.searchsorted(home[order], np.arange(parts + 1))
-        rows = [(p, *(x[order[cuts[p] : cuts[p + 1]]].tobytes() for x in (ids, scores, sizes))) for p in np.flatnonzero(np.diff(cuts)).tolist()]
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 3], strict=True)], names=["home", "texts", "scores", "sizes"])
+        """Count the sequences of a partition over all texts, and score each text's share of them."""
+        dealt = part.filter(part["rows"].is_valid())
+        summed = part.filter(part["sums"].is_valid()).select(list(SUM_TYPES)).cast(pa.schema(SUM_TYPES))
+        if not len(dealt):
+            return summed
+        found = [_unpack_rows(data) for data in dealt["rows"].to_pylist()]
+        cuts = np.cumsum([0, *(len(role) for role, _ in found)])
+        role = np.concatenate([role for role, _ in found])
+        rows = Rows(*(np.concatenate(columns) for columns in zip(*(vars(rows).values() for _, rows in found))))
+        del found
+        # Roles are counted apart, since a frequent word's rows can come to the same partition in both.
+        counts = []
+        for code in rows.sequences():
+            known = frequent.of(code)
+            counts.append(np.where(known > 0, known, _sums(code + role, rows.n)))
+        score, alone = rows.scores(role, tuple(counts))
+        sums = [_pack_sums(rows.text[a:b], score[a:b], alone[a:b]) for a, b in zip(cuts, cuts[1:])]
+        nothing = [None] * len(sums)
+        back = pa.table({"block": dealt["block"], "sums": sums, "sizes": nothing, "ids": nothing}, pa.schema(SUM_TYPES))
+        return pa.concat_tables([summed, back])
 
     return run
 
 
-def _sum_up(part: pa.Table) -> pa.Table:
-    ids, scores, sizes = (np.frombuffer(b"".join(part[c].to_pylist()), k) for c, k in (("texts", "<i8"), ("scores", "<f8"), ("sizes", "<i8")))
-    keys, at = np.unique(ids, return_inverse=True)
-    return pa.table({"key": keys, "score": np.bincount(at, scores), "n_words": np.bincount(at, sizes).astype(np.int64)})
+def _summed(total: int) -> Callable:
+    def run(block: pa.Table) -> pa.Table:
+        """Add up the scores of a block's texts."""
+        head = block.filter(block["ids"].is_valid())
+        n_words = np.array(head["sizes"][0].as_py(), np.int64)
+        # Backing off costs nothing where a text has no earlier words: twice for its first word, once for its second.
+        score = -np.log(BACKOFF) * (2.0 * (n_words > 0) + (n_words > 1))
+        others = np.log(np.maximum(total - n_words, 1))
+        for data in block["sums"].to_pylist():
+            text, part, alone = _unpacked(data, SUM_KINDS)
+            score[text] += part - alone * others[text]
+        mean = pa.array(score / np.maximum(n_words, 1), mask=n_words == 0)
+        ids = pa.array(head["ids"][0].as_py(), pa.int64())
+        return pa.table({"doc_id": ids, "n_words": n_words, "log_score": score, "mean_log_score": mean})
+
+    return run
+
 
+def score_documents(documents: DataFrame, ranked: int = RANKED, partition_words: int = PARTITION_WORDS) -> DataFrame:
+    """``(doc_id, n_words, log_score, mean_log_score)`` for each row of ``documents(doc_id long, text)``.
 
-def score_documents(documents: DataFrame, ranked_words: int = RANKED) -> DataFrame:
-    """``(doc_id, n_words, log_score, mean_log_score)`` for each row of ``documents(doc_id, text)``.
+    ``log_score`` sums natural logarithms over all words. A word that no other text has counts as one. Texts
+    without words score 0 and have no mean. A repeated row counts as another text, and doc_id may be null or
+    repeated. Other columns are ignored. ``ranked`` and ``partition_words`` don't change the scores.
 
-    ``log_score`` sums natural logarithms over all words: the first by its share of all words, each other by
-    the pair it ends. Texts without words score 0 and have no mean. A repeated row gets its score again and
-    counts as another text. Other columns are ignored. ``ranked_words``, at most 65,535, doesn't change the scores.
+    A task that is repeated must get its rows in the same order, as it does from stored files.
     """
     spark = documents.sparkSession
-    vocabulary = count_words(documents, ranked_words)
-    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    texts = keyed.select("key", "text")
-    head = np.zeros((HEAD, HEAD), np.int64)
-    found = texts.mapInArrow(_head_counter(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pair = found["pair"].to_numpy()
-    head[pair >> 16, pair & 0xFFFF] = found["n"].to_numpy()
-
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), vocabulary.total // PARTITION_PAIRS)
-    dealt = texts.mapInArrow(_dealer(vocabulary, head, parts), ", ".join(["part long", *(f"{c} binary" for c in PACKED)]))
-    scores = dealt.groupBy("part").applyInArrow(_joiner(vocabulary, parts), "home long, texts binary, scores binary, sizes binary")
-    scores = scores.groupBy("home").applyInArrow(_sum_up, "key long, score double, n_words long")
-    # A repeated row has the same key as the first, so both get half of what they gathered together.
-    copies = keyed.groupBy("key").agg(F.count("*").alias("copies"))
-    sums = scores.join(copies, "key")
-    sums = sums.select("key", (F.col("score") / F.col("copies")).alias("log_score"), (F.col("n_words") / F.col("copies")).cast("long").alias("n_words"))
-    scored = keyed.select("doc_id", "key").join(sums, "key").select("doc_id", "n_words", "log_score")
-    return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
+    texts = documents.select("text")
+    words = cut_lineage(_added(texts.mapInArrow(_word_counter, "code long, n long")), "word-counts")
+    total = words.agg(F.sum("n")).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // partition_words)
+    ranks, frequent = frequent_sequences(texts, words, total, max(total // (4 * parts), 2), ranked)
+
+    rows = documents.select("doc_id", "text").mapInArrow(_dealer(ranks, frequent, parts), "part long, rows binary, " + SUMS)
+    scored = rows.groupBy("part").applyInArrow(_counter(frequent), SUMS)
+    return scored.groupBy("block").applyInArrow(_summed(total), "doc_id long, n_words long, log_score double, mean_log_score double")
