@@ -32,8 +32,8 @@ BACKOFF = 0.4
 # depend on it.
 RANKED = 1 << 21
 # Rows are dealt out so that a partition gets about this many; a sequence with a quarter of that counts as frequent.
-PARTITION_WORDS = 4_000_000
-BLOCK_BYTES = 8 << 20
+PARTITION_WORDS = 1_500_000
+BLOCK_BYTES = 4 << 20
 # Stands for the missing neighbour of a text's first or last word.
 NONE = np.uint64(0)
 UNRANKED = np.uint64(1 << 63)
@@ -91,15 +91,18 @@ def _word_counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _counted(block.word_codes())
 
 
-def _sequence_counter(size: int, ranks: Counts, frequent: Counts) -> Callable:
-    """Counts the sequences of ``size`` words whose two shorter parts are both frequent."""
+def _sequence_counter(ranks: Counts, frequent: Counts) -> Callable:
+    """Counts the sequences of two and three words that are all frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_bytes=BLOCK_BYTES):
-            names, start = _names(block, ranks), block.window_starts(size)
-            for part in (0, 1):
-                start = start[frequent.of(_sequence(*(names[start + part + i] for i in range(size - 1)))) > 0]
-            yield _counted(_sequence(*(names[start + i] for i in range(size))))
+            names = _names(block, ranks)
+            often = frequent.of(_sequence(names)) > 0
+            for size in (2, 3):
+                start = block.window_starts(size)
+                for i in range(size):
+                    start = start[often[start + i]]
+                yield _counted(_sequence(*(names[start + i] for i in range(size))))
 
     return run
 
@@ -122,13 +125,10 @@ def frequent_sequences(texts: DataFrame, words: DataFrame, total: int, least: in
     order = np.lexsort((codes, -n))
     ranks = Counts.of_rows(codes[order], np.arange(1, len(codes) + 1))
     often = np.flatnonzero(n[order] >= least)
-    found, numbers = [_sequence(often.astype(np.uint64) + np.uint64(1))], [n[order][often]]
-    for size in (2, 3):
-        shorter = Counts.of_rows(found[-1], numbers[-1])
-        counts = _added(texts.mapInArrow(_sequence_counter(size, ranks, shorter), "code long, n long"))
-        for kept, column in zip((found, numbers), _fetched(counts.where(F.col("n") >= least))):
-            kept.append(column)
-    return ranks, Counts.of_rows(np.concatenate(found), np.concatenate(numbers))
+    single = Counts.of_rows(_sequence(often.astype(np.uint64) + np.uint64(1)), n[order][often])
+    longer = _added(texts.mapInArrow(_sequence_counter(ranks, single), "code long, n long"))
+    codes, n = _fetched(longer.where(F.col("n") >= least))
+    return ranks, Counts.of_rows(np.append(single.codes, codes), np.append(single.numbers, n))
 
 
 @dataclass
@@ -218,7 +218,7 @@ def _unpack_rows(data: bytes) -> tuple[np.ndarray, Rows]:
     role, text, left, word, right, *own, hashes = _unpacked(data, ROW_KINDS)
     words = np.stack([left, word, right]).astype(np.uint64)
     words[words == 0xFFFFFFFF] = hashes
-    return role, Rows(text.astype(np.int64), *words, *(c.astype(np.int64) for c in own))
+    return role, Rows(text, *words, *own)
 
 
 def _pack_sums(text: np.ndarray, score: np.ndarray, alone: np.ndarray) -> bytes:
