@@ -13,6 +13,7 @@ from hyperspread.operators import binary as bn
 from hyperspread.operators.degrees import edge_rows
 from hyperspread.operators.multiclass import arrival_memberships
 from hyperspread.operators.skew import HotKeys
+from hyperspread.operators.stored_layers import spread_stored
 from hyperspread.operators.validate import binary_problems
 from hyperspread.schema import EDGE, EDGE_PROP, NODE, PROP, TRAIN
 from hyperspread.session import cut_lineage, scratch_path
@@ -140,6 +141,11 @@ def layers_3(spark: SparkSession, tables: str) -> DataFrame:
     return bn.spread_layers(_prepared(spark, tables), 3, 1.0)
 
 
+def layers_8(spark: SparkSession, tables: str) -> DataFrame:
+    """Eight layers of spreading with alpha 0.5, over memberships stored once in the order that the layers join them."""
+    return spread_stored(_prepared(spark, tables), 8, 0.5)
+
+
 def spread_until_converged(spark: SparkSession, tables: str) -> DataFrame:
     """Blended layers (alpha 0.5) until node values change by less than 1e-6, at most 50 layers."""
     return bn.spread_until_converged(_prepared(spark, tables), alpha=0.5, tolerance=1e-6, max_layers=50)

@@ -85,6 +85,22 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def store_bucketed(df: DataFrame, name: str, keys: list[str], buckets: int) -> DataFrame:
+    """As ``cut_lineage``, with rows of equal ``keys`` in the same one of ``buckets`` files, so that joins on them don't move the table.
+
+    Spark knows buckets from its catalog alone, which lists the table under its folder's name until the session ends, or
+    until it is dropped where the catalog outlives sessions.
+    """
+    path = scratch_path(df.sparkSession, name)
+    made = _stored.get()
+    if made is not None:
+        made.append(path)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    by_bucket = df.repartition(buckets, *keys)
+    by_bucket.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
     """Paths of the tables matching ``pattern`` that were written to the end."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
@@ -94,7 +110,7 @@ def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
 
 @contextmanager
 def removing_stored_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that :func:`cut_lineage` writes inside this block, once it ends.
+    """Remove the tables that :func:`cut_lineage` and :func:`store_bucketed` write inside this block, once it ends.
 
     Results are lazy and read those tables, so write or collect them inside the block::
 
