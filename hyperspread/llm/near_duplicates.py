@@ -243,9 +243,11 @@ def near_duplicate_groups(documents: DataFrame, like: Likeness = Likeness()) ->
     distinct = found.join(firsts.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
 
     in_band = distinct.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = in_band.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id") % F.lit(1 << 40)).alias("members"))
-    # Near copies meet in many bands; buckets with the same members are looked at once.
-    buckets = buckets.where("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
+    # Near copies meet in many bands; buckets with the same members are looked at once. The smallest and largest member tell
+    # buckets of two apart exactly; larger ones also have the sum of whole 64-bit hashes.
+    members = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members")]
+    buckets = in_band.groupBy("bucket").agg(F.count("*").alias("n"), *members)
+    buckets = buckets.where("n > 1").groupBy("n", "low", "high", "members").agg(F.min("bucket").alias("bucket"))
     buckets = buckets.select("bucket", F.ceil(F.col("n") / STRIP_DOCUMENTS).alias("strips"))
     met = in_band.join(buckets, "bucket").join(distinct.select("doc_id", "n_shingles", "registers"), "doc_id")
     tiles = deal_tiles(met, "doc_id", "strips").select("bucket", "lo", "hi", "doc_id", "n_shingles", "registers")
