@@ -128,21 +128,19 @@ def class_node_scores(
 ) -> DataFrame:
     """``nodeId, target, node_score``: mean of r(e, c) over the node's rows (absent = 0).
 
-    The join fans each row out to the classes of its hyperedge; hyperedges whose
-    fan-out is too large for one task (``hot``, found from the data when not
-    given) are split across tasks, and the per-(node, class) sums combine map-side.
+    A hyperedge's classes travel as one list, so each membership is sent to its node once rather than once for each
+    class, and is fanned out there. Hyperedges with too many rows for one task (``hot``, found from the data
+    when not given) are split across tasks.
     """
     require_columns(edge_class_scores, EDGE, TARGET, score_col, what="class edge scores")
-    scores = edge_class_scores.select(EDGE, TARGET, score_col)
     degrees = degrees or Degrees.counted(incidence)
-    hashed = False
-    if hot is None:
-        # Stored once, so finding the hot keys and the join read the same rows.
-        scores = cut_lineage(scores, "class-edge-scores")
-        hot = fan_out_hot_keys(incidence, scores, EDGE, degrees)
-        hashed = fits_in_hash_tables(scores)
-    fan = join_splitting_hot(incidence.select(NODE, EDGE), scores, EDGE, hot, spread_by=NODE, hash_small=hashed)
-    sums = fan.groupBy(NODE, TARGET).agg(F.sum(score_col).alias("_s"))
+    hot = find_hot_keys(degrees.edges, EDGE, "edge_degree") if hot is None else hot
+    lists = edge_class_scores.groupBy(EDGE).agg(F.collect_list(F.struct(TARGET, F.col(score_col).alias("_s"))).alias("_classes"))
+    # Two plain lists take less room than one of pairs.
+    lists = lists.select(EDGE, F.col(f"_classes.{TARGET}").alias(TARGET), F.col("_classes._s").alias("_s"))
+    rows = join_splitting_hot(incidence.select(NODE, EDGE), lists, EDGE, hot, spread_by=NODE).select(NODE, TARGET, "_s")
+    rows = rows.repartition(hot.partitions, NODE) if hot.partitions else rows.repartition(NODE)
+    sums = rows.select(NODE, F.inline(F.arrays_zip(TARGET, "_s"))).groupBy(NODE, TARGET).agg(F.sum("_s").alias("_s"))
     return sums.join(degrees.nodes, NODE).select(
         NODE, TARGET, (F.col("_s") / F.col("node_degree")).alias(NODE_SCORE)
     ).filter(F.col(NODE_SCORE) > 0)

@@ -13,18 +13,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+# Rows that a task should sort at most. Spark sizes partitions by compressed bytes, and ids compress to little.
+TASK_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hot key values of one column and the number of buckets each is split into."""
+    """Hot key values of one column and the number of buckets each is split into.
+
+    ``partitions`` is how many a join of all these rows needs, or 0 to leave that to Spark.
+    """
 
     key: str
     buckets: dict[int, int]
+    partitions: int = 0
 
     def bucket_count(self) -> Column:
         if not self.buckets:
@@ -35,6 +41,20 @@ class HotKeys:
         return F.coalesce(F.element_at(F.create_map(*pairs), F.col(self.key)), F.lit(1))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Partitions for joining so many rows with at most ``TASK_ROWS`` in a task, or 0 if any partitioning does."""
+    needed = -(-rows // TASK_ROWS)
+    if needed <= spark.sparkContext.defaultParallelism:
+        return 0
+    return max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def dealt_by(table: DataFrame, key: str) -> DataFrame:
+    """``table`` partitioned by ``key`` for a join on it, if it is large. Counts its rows, which is free for stored tables."""
+    n = partitions_for(table.sparkSession, table.count())
+    return table.repartition(n, key) if n else table
+
+
 def find_hot_keys(degrees: DataFrame, key: str, count_col: str, min_rows: int = 100_000) -> HotKeys:
     """Keys of ``degrees`` whose row count exceeds one task's fair share.
 
@@ -56,7 +76,8 @@ def find_hot_keys(degrees: DataFrame, key: str, count_col: str, min_rows: int =
     )
     total = seen.get.get("t") or 0
     share = max(total // parts, min_rows)
-    return HotKeys(key, {r[key]: -(-r[count_col] // share) for r in top if r[count_col] > share})
+    buckets = {r[key]: -(-r[count_col] // share) for r in top if r[count_col] > share}
+    return HotKeys(key, buckets, partitions_for(spark, total))
 
 
 def split_hot_join(
@@ -69,6 +90,8 @@ def split_hot_join(
     """
     n = hot.bucket_count()
     big_b = big.withColumn(SALT, F.pmod(F.xxhash64(F.col(spread_by)), n).cast("int"))
+    if hot.partitions and not hash_small:
+        big_b = big_b.repartition(hot.partitions, hot.key, SALT)
     small_b = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), n - F.lit(1))))
     if hash_small:
         small_b = small_b.hint("shuffle_hash")
@@ -94,5 +117,7 @@ def join_splitting_hot(
     partition of ``small`` is known to fit in a task's memory.
     """
     if hot is None or not hot.buckets:
+        if hot is not None and hot.partitions and not hash_small:
+            big = big.repartition(hot.partitions, key)
         return big.join(small.hint("shuffle_hash") if hash_small else small, key, how)
     return split_hot_join(big, small, hot, spread_by, how, hash_small)

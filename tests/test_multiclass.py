@@ -1,6 +1,7 @@
 """Sparse multi-class spreading: equality with one-vs-rest, batching, laws of the score tables."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,3 +103,12 @@ def test_new_nodes_use_only_known_hyperedges_once(spark):
     edge_scores = _scores(mc.class_edge_scores(rows, seeds), key=("edgeId", "target"), col="edge_score")
     want = max(((edge_scores.get((0, c), 0) + edge_scores.get((1, c), 0)) / 2, -c) for c in range(7))
     assert close(out[0]["node_score"], want[0]) and out[0]["target"] == -want[1]
+
+
+def test_class_scores_are_sent_once_by_node(spark):
+    rows = spark.createDataFrame([(1, 10), (2, 10), (2, 11)], "nodeId long, edgeId long")
+    scores = spark.createDataFrame([(10, 0, 0.5), (10, 1, 0.5), (11, 1, 1.0)], "edgeId long, target int, edge_score double")
+    found = mc.class_node_scores(rows, scores, HotKeys("edgeId", {}))
+    assert _scores(found) == {(1, 0): 0.5, (1, 1): 0.5, (2, 0): 0.25, (2, 1): 0.75}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(nodeId#\d+L, target", plan)

@@ -6,6 +6,7 @@ import pytest
 
 from hyperspread.model import HypergraphAveragerModel
 from hyperspread.operators.builders import dense_reindex
+from hyperspread.operators import skew
 from hyperspread.operators.skew import HotKeys, find_hot_keys
 
 
@@ -48,3 +49,15 @@ def test_hot_hyperedges_change_no_result(spark):
     model.hot = HotKeys("edgeId", {1: 4, 2: 2})
     split = {r["nodeId"]: r["prediction"] for r in model.transform(incidence).collect()}
     assert split == pytest.approx(whole) and len(whole) == 60
+
+
+def test_joins_get_partitions_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 10)
+    rows = spark.range(1000).selectExpr("id as nodeId", "id % 50 as edgeId")
+    parts = max(100, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert skew.dealt_by(rows, "nodeId").rdd.getNumPartitions() == parts
+    hot = find_hot_keys(rows.groupBy("edgeId").count(), "edgeId", "count")
+    assert hot.partitions == parts
+    joined = skew.join_splitting_hot(rows, rows.select("edgeId").distinct(), "edgeId", hot, spread_by="nodeId")
+    assert f", {parts}" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert joined.count() == 1000
