@@ -71,3 +71,9 @@ def test_eight_layers_of_the_job(spark, data_dir):
     got = values(binary_jobs.layers_8(spark, tables))
     wanted = values(spread_layers(binary_jobs._prepared(spark, tables), 8, 0.5))
     assert got == pytest.approx(wanted, nan_ok=True)
+
+
+def test_a_row_for_each_node_and_hyperedge(spark):
+    stored = StoredIncidence(prepared(spark, made_up_rows()))
+    assert stored.by_node.count() == stored.by_node.select("nodeId").distinct().count()
+    assert stored.by_edge.count() == stored.by_edge.select("edgeId").distinct().count()
