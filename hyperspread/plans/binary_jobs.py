@@ -12,8 +12,8 @@ from hyperspread.model import HypergraphAverager, HypergraphAveragerModel
 from hyperspread.operators import binary as bn
 from hyperspread.operators.degrees import edge_rows
 from hyperspread.operators.multiclass import arrival_memberships
-from hyperspread.operators.skew import HotKeys
-from hyperspread.operators.stored_layers import spread_stored
+from hyperspread.operators.skew import HotKeys, dealt_by
+from hyperspread.operators.stored_layers import StoredIncidence, spread_stored
 from hyperspread.operators.validate import binary_problems
 from hyperspread.schema import EDGE, EDGE_PROP, NODE, PROP, TRAIN
 from hyperspread.session import cut_lineage, scratch_path
@@ -56,7 +56,7 @@ def _inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
 
 def _prepared(spark: SparkSession, tables: str) -> DataFrame:
     memberships, signals = _inputs(spark, tables)
-    return bn.prepare_masked(memberships, signals)
+    return bn.prepare_masked(dealt_by(memberships, NODE), signals)
 
 
 def _hot(spark: SparkSession, tables: str) -> HotKeys:
@@ -138,7 +138,7 @@ LAYERS_3_SQL = "WITH" + PREPARED_CTE + ",\n" + layers_sql(3, 1.0) + "\nSELECT no
 
 def layers_3(spark: SparkSession, tables: str) -> DataFrame:
     """Three layers of spreading with alpha 1."""
-    return bn.spread_layers(_prepared(spark, tables), 3, 1.0)
+    return spread_stored(_prepared(spark, tables), 3, 1.0)
 
 
 def layers_8(spark: SparkSession, tables: str) -> DataFrame:
@@ -173,7 +173,7 @@ FROM pairs p JOIN edge_scores e ON p.edgeId = e.edgeId JOIN scored_rows k ON p.n
 def explain_nodes(spark: SparkSession, tables: str) -> DataFrame:
     """Each hyperedge behind every signalled node's score and its contribution to it."""
     memberships, signals = _inputs(spark, tables)
-    prepared = bn.prepare_masked(memberships, signals)
+    prepared = bn.prepare_masked(dealt_by(memberships, NODE), signals)
     return bn.explain_nodes(prepared, signals.select(NODE))
 
 
@@ -236,14 +236,15 @@ GROUP BY s.layers, s.alpha"""
 def tune_layers_alpha(spark: SparkSession, tables: str) -> DataFrame:
     """Mean absolute error on held-out 0/1 nodes for layers 1-3 and alpha 0.5 / 1."""
     memberships, signals = _inputs(spark, tables)
-    prepared = bn.prepare_masked(memberships, signals)
+    prepared = bn.prepare_masked(dealt_by(memberships, NODE), signals)
     truth = signals.filter((F.col(TRAIN) == F.lit(False)) & F.col(PROP).isin(0.0, 1.0)).select(NODE, F.col(PROP).alias("_t"))
-    state = bn.SpreadingState(prepared)
+    stored = StoredIncidence(prepared)
+    start = cut_lineage(stored.start(prepared.groupBy(NODE).agg(F.max(PROP).alias(bn.VALUE))), "start")
     results = []
     for alpha in (0.5, 1.0):
-        values = state.start
+        values = start
         for layers in (1, 2, 3):
-            values = cut_lineage(state.layer(values, alpha))
+            values = cut_lineage(stored.layer(values, alpha))
             scored = values.filter(F.col(bn.VALUE).isNotNull()).join(truth, NODE)
             results.append(
                 scored.agg(F.avg(F.abs(F.col(bn.VALUE) - F.col("_t"))).alias("mae"), F.count(F.lit(1)).alias("n")).select(

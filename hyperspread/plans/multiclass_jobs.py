@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hyperspread.operators import multiclass as mc
 from hyperspread.operators.builders import edges_from_graph, edges_from_lists
 from hyperspread.operators.class_blocks import ClassBlocks
+from hyperspread.operators.skew import dealt_by
 from hyperspread.operators.splits import labelled_splits, parse_split_lines
 from hyperspread.plans.sql_common import SPLIT_CTES
 from hyperspread.schema import NODE
@@ -77,7 +78,7 @@ def seed_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 def class_edge_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Per hyperedge and class, the share of its membership rows held by seeds of that class."""
-    return mc.class_edge_scores(_memberships(spark, tables), LabelInputs(spark, tables).seeds)
+    return mc.class_edge_scores(dealt_by(_memberships(spark, tables), NODE), LabelInputs(spark, tables).seeds)
 
 
 CLASS_EDGE_SCORES_LABELLED_ONLY_SQL = (
