@@ -4,6 +4,7 @@ import os
 
 from hyperspread.model import HypergraphAverager
 from hyperspread.operators import binary as bn
+from hyperspread.operators.stored_layers import StoredIncidence
 from hyperspread.plans import binary_jobs
 from hyperspread.streaming.arrivals import scored_arrivals, start_arrival_scoring
 
@@ -82,3 +83,13 @@ def test_stream_without_a_known_hyperedge_scores_nothing(spark, scratch):
     start_arrival_scoring(spark, f"{scratch}/in", f"{scratch}/model", f"{scratch}/out", f"{scratch}/state").awaitTermination()
     assert os.path.isdir(f"{scratch}/out")
     assert scored_arrivals(spark, f"{scratch}/out").collect() == []
+
+
+def test_all_settings_come_from_three_layers(spark, scratch, monkeypatch):
+    # Both nodes see the mean 0.5 in every layer; with alpha 0.5 node 2 gets halfway there, from 0, each time.
+    done, layer = [], StoredIncidence.layer
+    monkeypatch.setattr(StoredIncidence, "layer", lambda *given: done.append(given[2]) or layer(*given))
+    folder = _write(spark, scratch, [(1, 1), (2, 1)], [(1, 1.0, True), (2, 1.0, False)])
+    found = {(r.layers, r.alpha): (r.mae, r.n) for r in binary_jobs.tune_layers_alpha(spark, folder).collect()}
+    assert found == {(1, 0.5): (0.75, 1), (2, 0.5): (0.625, 1), (3, 0.5): (0.5625, 1)} | {(k, 1.0): (0.5, 1) for k in (1, 2, 3)}
+    assert done == [1.0, 1.0, 1.0]

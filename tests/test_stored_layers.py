@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from hyperspread.operators.binary import spread_layers
-from hyperspread.operators.stored_layers import StoredIncidence, spread_stored
+from hyperspread.operators.stored_layers import StoredIncidence, blend, spread_stored
 from hyperspread.plans import binary_jobs
 
 
@@ -77,3 +78,12 @@ def test_a_row_for_each_node_and_hyperedge(spark):
     stored = StoredIncidence(prepared(spark, made_up_rows()))
     assert stored.by_node.count() == stored.by_node.select("nodeId").distinct().count()
     assert stored.by_edge.count() == stored.by_edge.select("edgeId").distinct().count()
+
+
+def test_blended_layers_are_sums_of_plain_ones(spark):
+    rows = prepared(spark, made_up_rows())
+    found = rows.groupBy("nodeId").agg(F.max("nodeProperty").alias("_0"))
+    for k in (1, 2, 3):
+        found = found.join(spread_layers(rows, k).withColumnRenamed("value", f"_{k}"), "nodeId")
+    found = found.select("nodeId", blend([F.col(f"_{k}") for k in range(4)], 0.3).alias("value"))
+    assert values(found) == pytest.approx(values(spread_layers(rows, 3, 0.3)))
