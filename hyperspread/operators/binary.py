@@ -202,6 +202,8 @@ def explain_nodes(prepared: DataFrame, nodes: DataFrame) -> DataFrame:
     hot = hot_edges(pairs.groupBy(EDGE).agg(F.count(F.lit(1)).alias("n_rows")))
     scores = scores.select(EDGE, EDGE_PROP, F.col("n_rows").alias("edge_members"))
     scored = join_splitting_hot(pairs, scores, EDGE, hot, spread_by=NODE)
+    if hot.partitions:
+        scored = scored.repartition(hot.partitions, NODE)  # serves the totals and the join with them
     totals = scored.groupBy(NODE).agg(
         F.sum(F.when(F.col(EDGE_PROP).isNotNull(), F.col("multiplicity"))).alias("_k")
     )

@@ -4,6 +4,7 @@ import os
 
 from hyperspread.model import HypergraphAverager
 from hyperspread.operators import binary as bn
+from hyperspread.operators import skew
 from hyperspread.operators.stored_layers import StoredIncidence
 from hyperspread.plans import binary_jobs
 from hyperspread.streaming.arrivals import scored_arrivals, start_arrival_scoring
@@ -93,3 +94,12 @@ def test_all_settings_come_from_three_layers(spark, scratch, monkeypatch):
     found = {(r.layers, r.alpha): (r.mae, r.n) for r in binary_jobs.tune_layers_alpha(spark, folder).collect()}
     assert found == {(1, 0.5): (0.75, 1), (2, 0.5): (0.625, 1), (3, 0.5): (0.5625, 1)} | {(k, 1.0): (0.5, 1) for k in (1, 2, 3)}
     assert done == [1.0, 1.0, 1.0]
+
+
+def test_explained_rows_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 10)
+    rows = [(node, edge, float(node % 2)) for node in range(100) for edge in range(10)]
+    prepared = spark.createDataFrame(rows, "nodeId long, edgeId long, nodeProperty double")
+    found = bn.explain_nodes(prepared, prepared.select("nodeId"))
+    assert found.rdd.getNumPartitions() == 100
+    assert {r.contribution for r in found.collect()} == {0.05}
