@@ -31,8 +31,9 @@ BACKOFF = 0.4
 # A word that makes up at least one in RANKED of the corpus is sent as a short rank; others are sent as hashes. Scores don't
 # depend on it.
 RANKED = 1 << 21
-# Rows are dealt out so that a partition gets about this many; a sequence with a quarter of that counts as frequent.
-PARTITION_WORDS = 1_500_000
+# Rows are dealt out so that a partition gets about this many. A sequence that fills a partition alone counts as frequent; the
+# fewer do, the less is sent, since the rows of frequent words go out twice.
+PARTITION_WORDS = 1_000_000
 BLOCK_BYTES = 4 << 20
 # Stands for the missing neighbour of a text's first or last word.
 NONE = np.uint64(0)
@@ -51,8 +52,14 @@ def _sequence(*words: np.ndarray) -> np.ndarray:
 
 def _sums(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
     """For each key, the sum of ``n`` over all equal keys."""
-    _, at = np.unique(keys, return_inverse=True)
-    return np.bincount(at, n).astype(np.int64)[at]
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    del keys
+    sums = np.empty(len(order), np.int64)
+    if len(order):
+        sums[order] = np.repeat(np.add.reduceat(n[order], starts, dtype=np.int64), np.diff(starts, append=len(order)))
+    return sums
 
 
 @dataclass(frozen=True)
@@ -144,13 +151,18 @@ class Rows:
     own_left: np.ndarray  # the pair with the left neighbour
     own_right: np.ndarray
 
-    def at(self, chosen: np.ndarray) -> Rows:
+    def at(self, chosen: np.ndarray | slice) -> Rows:
         return Rows(*(column[chosen] for column in vars(self).values()))
 
     def sequences(self) -> tuple[np.ndarray, ...]:
         """Codes of the word, its pairs to the left and right, and all three."""
+        return tuple(self.each_sequence())
+
+    def each_sequence(self) -> Iterator[np.ndarray]:
+        """As ``sequences()``, one at a time."""
         a, b, c = self.left, self.word, self.right
-        return _sequence(b), _sequence(a, b), _sequence(b, c), _sequence(a, b, c)
+        for words in ((b,), (a, b), (b, c), (a, b, c)):
+            yield _sequence(*words)
 
     def scores(self, role: np.ndarray, counts: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
         """The part of the log score that each row adds, and how many words score by their share of all words.
@@ -276,18 +288,22 @@ def _counter(frequent: Counts) -> Callable:
         summed = part.filter(part["sums"].is_valid()).select(list(SUM_TYPES)).cast(pa.schema(SUM_TYPES))
         if not len(dealt):
             return summed
-        found = [_unpack_rows(data) for data in dealt["rows"].to_pylist()]
+        found = [_unpack_rows(data.as_py()) for data in dealt["rows"]]
         cuts = np.cumsum([0, *(len(role) for role, _ in found)])
         role = np.concatenate([role for role, _ in found])
         rows = Rows(*(np.concatenate(columns) for columns in zip(*(vars(rows).values() for _, rows in found))))
         del found
         # Roles are counted apart, since a frequent word's rows can come to the same partition in both.
         counts = []
-        for code in rows.sequences():
+        for code in rows.each_sequence():
             known = frequent.of(code)
             counts.append(np.where(known > 0, known, _sums(code + role, rows.n)))
-        score, alone = rows.scores(role, tuple(counts))
-        sums = [_pack_sums(rows.text[a:b], score[a:b], alone[a:b]) for a, b in zip(cuts, cuts[1:])]
+            del code, known
+        # Only the counts need all rows at once. Each block's share is scored alone, which takes far less memory.
+        sums = []
+        for own in map(slice, cuts[:-1], cuts[1:]):
+            score, alone = rows.at(own).scores(role[own], tuple(c[own] for c in counts))
+            sums.append(_pack_sums(rows.text[own], score, alone))
         nothing = [None] * len(sums)
         back = pa.table({"block": dealt["block"], "sums": sums, "sizes": nothing, "ids": nothing}, pa.schema(SUM_TYPES))
         return pa.concat_tables([summed, back])
@@ -327,7 +343,7 @@ def score_documents(documents: DataFrame, ranked: int = RANKED, partition_words:
     words = cut_lineage(_added(texts.mapInArrow(_word_counter, "code long, n long")), "word-counts")
     total = words.agg(F.sum("n")).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // partition_words)
-    ranks, frequent = frequent_sequences(texts, words, total, max(total // (4 * parts), 2), ranked)
+    ranks, frequent = frequent_sequences(texts, words, total, max(total // parts, 2), ranked)
 
     rows = documents.select("doc_id", "text").mapInArrow(_dealer(ranks, frequent, parts), "part long, rows binary, " + SUMS)
     scored = rows.groupBy("part").applyInArrow(_counter(frequent), SUMS)

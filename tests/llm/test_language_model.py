@@ -3,9 +3,13 @@
 import collections
 import math
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from hyperspread.llm import language_model
 from hyperspread.llm.language_model import score_documents
 
 
@@ -63,3 +67,23 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     check(spark, [(1, "a b c"), (1, "a b c"), (None, "a b")])
     check(spark, [(1, "alone")])
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_a_partition_is_counted_in_little_memory():
+    rng, size, blocks = np.random.default_rng(1), 5_000, 40
+    once, packed = np.ones(size, np.int64), []
+    for _ in range(blocks):
+        words = [rng.integers(1, 50_000, size).astype(np.uint64) for _ in range(3)]
+        rows = language_model.Rows(np.sort(rng.integers(0, 300, size)), *words, once, once, once, once)
+        packed.append(language_model._pack_rows(rows, np.full(size, 3)))
+    nothing = [None] * blocks
+    columns = {"rows": packed, "block": range(blocks), "sums": nothing, "sizes": nothing, "ids": nothing}
+    types = {"rows": pa.binary(), **language_model.SUM_TYPES}
+    part = pa.table({name: pa.array(columns[name], kind) for name, kind in types.items()})
+    count = language_model._counter(language_model.Counts(np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    tracemalloc.start()
+    try:
+        count(part)
+        assert tracemalloc.get_traced_memory()[1] < 145 * size * blocks
+    finally:
+        tracemalloc.stop()
