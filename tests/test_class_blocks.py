@@ -8,6 +8,7 @@ import pytest
 
 from hyperspread.operators.class_blocks import ClassBlocks
 from hyperspread.plans import multiclass_jobs
+from hyperspread.session import removing_stored_stages, scratch_path
 from tests.helpers import incidence, plain_layer, plain_ranking
 
 
@@ -45,6 +46,25 @@ def test_no_seeds_and_no_width(spark):
         ClassBlocks.of(rows, 0)
 
 
+@pytest.mark.parametrize("sent_scores", [1, 10**9])
+def test_batches_give_plain_winners_and_leave_no_scores_behind(spark, sent_scores):
+    folder = os.path.dirname(scratch_path(spark, "any"))
+    stored = lambda: {f for f in (os.listdir(folder) if os.path.isdir(folder) else []) if f.startswith("layer-")}
+    rows, seeds, before = made_up_rows(), {v: (v * 5) % 11 for v in range(0, 30, 3)}, stored()
+    with removing_stored_stages(spark):
+        blocks = ClassBlocks.of(incidence(spark, rows), 4)
+        found = blocks.winners_by_layers(spark.createDataFrame(list(seeds.items()), "nodeId long, target int"), 3, sent_scores)
+        assert stored() == before
+        scores = {v: {c: 1.0} for v, c in seeds.items()}
+        for winners in found:
+            scores = plain_layer(rows, scores)
+            got, want = {r.nodeId: (r.target, r.node_score) for r in winners.collect()}, plain_winners(scores)
+            assert {v: c for v, (c, _) in got.items()} == {v: c for v, (c, _) in want.items()}
+            assert {v: s for v, (_, s) in got.items()} == pytest.approx({v: s for v, (_, s) in want.items()})
+        none = blocks.winners_by_layers(spark.createDataFrame([], "nodeId long, target int"), 2, sent_scores)
+        assert [w.collect() for w in none] == [[], []]
+
+
 def test_papers_get_the_class_of_the_best_number_of_layers(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     table = lambda name: spark.read.parquet(f"{folder}/{name}.parquet").collect()
