@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyperspread.operators.multiclass import Degrees, fan_out_hot_keys, hot_edges_of
+from hyperspread.operators.multiclass import Degrees, fan_out_hot_keys, hot_edges_of, sums_of_edges
 from hyperspread.operators.skew import join_splitting_hot
 from hyperspread.schema import EDGE, NODE
 from hyperspread.session import cut_lineage
@@ -36,11 +36,14 @@ def spread_sparse_features(incidence: DataFrame, features: DataFrame) -> DataFra
     ``features(nodeId, position, value)`` has a row for each value other than 0, so that vectors may be of any width.
     Absent positions count as 0, and so do nodes without any. Repeated memberships count; only values other than 0 return.
     """
-    degrees, values = Degrees.stored(incidence), features.select(NODE, "position", "value")
-    for key, other, rows, count in ((NODE, EDGE, degrees.edges, "edge_degree"), (EDGE, NODE, degrees.nodes, "node_degree")):
-        values = cut_lineage(values, "sparse-features")
-        hot = fan_out_hot_keys(incidence, values, key, degrees)
-        sums = join_splitting_hot(incidence.select(NODE, EDGE), values, key, hot, spread_by=other)
-        sums = sums.groupBy(other, "position").agg(F.sum("value").alias("value"))
-        values = sums.join(rows, other).select(other, "position", (F.col("value") / F.col(count)).alias("value")).where("value <> 0")
-    return values
+    degrees = Degrees.stored(incidence)
+    values = cut_lineage(features.select(NODE, "position", "value"), "sparse-features")
+    hot = fan_out_hot_keys(incidence, values, NODE, degrees)
+    sums = join_splitting_hot(incidence.select(NODE, EDGE), values, NODE, hot, spread_by=EDGE)
+    sums = sums.groupBy(EDGE, "position").agg(F.sum("value").alias("value")).join(degrees.edges, EDGE)
+    mean = F.col("value") / F.col("edge_degree")
+    edges = cut_lineage(sums.select(EDGE, "position", mean.alias("value")).where("value <> 0"), "sparse-edge-features")
+
+    sums = sums_of_edges(incidence, edges, "position", "value", fan_out_hot_keys(incidence, edges, EDGE, degrees))
+    mean = F.col("value") / F.col("node_degree")
+    return sums.join(degrees.nodes, NODE).select(NODE, "position", mean.alias("value")).where("value <> 0")

@@ -119,6 +119,20 @@ def class_edge_scores(
     )
 
 
+def sums_of_edges(incidence: DataFrame, edge_values: DataFrame, position: str, value: str, hot: HotKeys) -> DataFrame:
+    """``nodeId, position, value``: each position's sum over the node's rows, partitioned by node.
+
+    The values of ``edge_values(edgeId, position, value)`` travel as one list a hyperedge, so each membership is sent to
+    its node once rather than once for each position, and is fanned out there.
+    """
+    lists = edge_values.groupBy(EDGE).agg(F.collect_list(F.struct(position, value)).alias("_values"))
+    # Two plain lists take less room than one of pairs.
+    lists = lists.select(EDGE, F.col(f"_values.{position}").alias(position), F.col(f"_values.{value}").alias(value))
+    rows = join_splitting_hot(incidence.select(NODE, EDGE), lists, EDGE, hot, spread_by=NODE).select(NODE, position, value)
+    rows = rows.repartition(hot.partitions, NODE) if hot.partitions else rows.repartition(NODE)
+    return rows.select(NODE, F.inline(F.arrays_zip(position, value))).groupBy(NODE, position).agg(F.sum(value).alias(value))
+
+
 def class_node_scores(
     incidence: DataFrame,
     edge_class_scores: DataFrame,
@@ -128,19 +142,12 @@ def class_node_scores(
 ) -> DataFrame:
     """``nodeId, target, node_score``: mean of r(e, c) over the node's rows (absent = 0).
 
-    A hyperedge's classes travel as one list, so each membership is sent to its node once rather than once for each
-    class, and is fanned out there. Hyperedges with too many rows for one task (``hot``, found from the data
-    when not given) are split across tasks.
+    Hyperedges with too many rows for one task (``hot``, found from the data when not given) are split across tasks.
     """
     require_columns(edge_class_scores, EDGE, TARGET, score_col, what="class edge scores")
     degrees = degrees or Degrees.counted(incidence)
     hot = find_hot_keys(degrees.edges, EDGE, "edge_degree") if hot is None else hot
-    lists = edge_class_scores.groupBy(EDGE).agg(F.collect_list(F.struct(TARGET, F.col(score_col).alias("_s"))).alias("_classes"))
-    # Two plain lists take less room than one of pairs.
-    lists = lists.select(EDGE, F.col(f"_classes.{TARGET}").alias(TARGET), F.col("_classes._s").alias("_s"))
-    rows = join_splitting_hot(incidence.select(NODE, EDGE), lists, EDGE, hot, spread_by=NODE).select(NODE, TARGET, "_s")
-    rows = rows.repartition(hot.partitions, NODE) if hot.partitions else rows.repartition(NODE)
-    sums = rows.select(NODE, F.inline(F.arrays_zip(TARGET, "_s"))).groupBy(NODE, TARGET).agg(F.sum("_s").alias("_s"))
+    sums = sums_of_edges(incidence, edge_class_scores.select(EDGE, TARGET, F.col(score_col).alias("_s")), TARGET, "_s", hot)
     return sums.join(degrees.nodes, NODE).select(
         NODE, TARGET, (F.col("_s") / F.col("node_degree")).alias(NODE_SCORE)
     ).filter(F.col(NODE_SCORE) > 0)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import uuid
 from collections import Counter, defaultdict
 
@@ -77,6 +78,20 @@ def test_suggested_citations(spark, data_dir):
     assert all(abs(found[k][1] - s) < 2e-9 for k, (_, s) in want.items())
 
 
+def test_scores_of_cited_papers_stay_partitioned_by_paper(spark, data_dir):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as for large tables
+    try:
+        found = graph_jobs.recommend_citations(spark, os.path.join(data_dir, "sf0.001"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    moved = re.findall(r"Exchange hashpartitioning\(nodeId#\d+L?, position#", plan)
+    # Only the links are, to drop repeated ones.
+    assert len(moved) == 1
+
+
 def test_degrees_after_merges_equal_a_recount(spark):
     base = [(1, 10), (1, 10), (2, 10), (3, 11)]
     rows = [(100, [10, 10, 12]), (2, [10, 11]), (100, [12, None, 13]), (101, []), (102, None), (100, [10, 10, 12])]
