@@ -25,7 +25,7 @@ def spread_features(incidence: DataFrame, features: DataFrame, width: int = 16)
     edges = incidence.select(NODE, EDGE).join(cells, NODE).groupBy(EDGE).agg(*means)
 
     without = incidence.select(NODE, EDGE).join(stored.select(NODE), NODE, "left_anti")
-    spread = join_splitting_hot(without, edges, EDGE, hot_edges_of(without), spread_by=NODE).groupBy(NODE).agg(*means)
+    spread = join_splitting_hot(without, edges, EDGE, hot_edges_of(incidence), spread_by=NODE).groupBy(NODE).agg(*means)
     spread = spread.select(NODE, F.lit(False).alias("own"), F.array(*positions).alias("features"))
     return stored.select(NODE, F.lit(True).alias("own"), "features").unionByName(spread)
 

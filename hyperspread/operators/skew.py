@@ -58,26 +58,25 @@ def dealt_by(table: DataFrame, key: str) -> DataFrame:
 def find_hot_keys(degrees: DataFrame, key: str, count_col: str, min_rows: int = 100_000) -> HotKeys:
     """Keys of ``degrees`` whose row count exceeds one task's fair share.
 
-    The fair share is total rows / shuffle partitions (at least ``min_rows``); a
+    The fair share is total rows / partitions of the join (at least ``min_rows``); a
     hot key gets ceil(count / share) buckets. At most ``partitions`` keys can
     exceed the share, so the hot keys are among the ``partitions`` largest: one
     pass takes those (a bounded top-k per task) and observes the total on the
-    way, and only they reach the driver.
+    way, and only they reach the driver. Large tables are joined in more partitions
+    than Spark's setting says; if that many keys may be hot, a second pass finds the rest.
     """
     spark = degrees.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     seen = Observation()
-    top = (
-        degrees.select(key, count_col)
-        .observe(seen, F.sum(count_col).alias("t"))
-        .orderBy(F.desc(count_col), F.asc(key))
-        .limit(parts)
-        .collect()
-    )
+    largest = degrees.select(key, count_col).observe(seen, F.sum(count_col).alias("t")).orderBy(F.desc(count_col), F.asc(key))
+    top = largest.limit(parts).collect()
     total = seen.get.get("t") or 0
-    share = max(total // parts, min_rows)
+    partitions = partitions_for(spark, total)
+    share = max(total // max(parts, partitions), min_rows)
+    if len(top) == parts and top[-1][count_col] > share:
+        top = degrees.select(key, count_col).where(F.col(count_col) > share).collect()
     buckets = {r[key]: -(-r[count_col] // share) for r in top if r[count_col] > share}
-    return HotKeys(key, buckets, partitions_for(spark, total))
+    return HotKeys(key, buckets, partitions)
 
 
 def split_hot_join(

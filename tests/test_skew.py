@@ -32,6 +32,16 @@ def test_hot_keys_match_the_definition(spark):
             assert got.buckets == _expected(weights, parts, min_rows)
 
 
+def test_buckets_of_large_tables_hold_what_a_task_should(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 10)
+    # More hot keys than shuffle partitions, and one of them far larger than the others.
+    weights = {**{k: 20 for k in range(100)}, 7: 5000, **{k: 1 for k in range(100, 200)}}
+    table = spark.createDataFrame(list(weights.items()), "edgeId long, w long")
+    got = find_hot_keys(table, "edgeId", "w", min_rows=1)
+    assert got.buckets == _expected(weights, got.partitions, 1)
+    assert len(got.buckets) == 100 and got.buckets[7] == 500
+
+
 def test_hot_keys_of_an_empty_table(spark):
     table = spark.createDataFrame([], "edgeId long, w long")
     assert find_hot_keys(table, "edgeId", "w", min_rows=1).buckets == {}
